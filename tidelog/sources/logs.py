@@ -65,7 +65,7 @@ def stream_log(
     schema: T.StructType = RECORD_LOG,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a log folder as a stream with its declared schema.
+    """Read a log folder (or a single-file log) as a stream with its declared schema.
 
     New files are picked up as they appear; the first run starts from the
     earliest file.  Files should arrive in record order per source partition,
@@ -74,7 +74,21 @@ def stream_log(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    folder, name = _folder_and_name(spark, path)
+    if name is not None:
+        # A single-file log: watch its folder for that file name.
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
+
+
+def _folder_and_name(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file name) when `path` is a file, else (path, None)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
 
 
 def unique_records(df: DataFrame, identity: tuple[str, ...] = RECORD_ID) -> DataFrame:

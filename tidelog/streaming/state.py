@@ -1,0 +1,144 @@
+"""Per-key state functions for `applyInPandasWithState`.
+
+Structured Streaming's own aggregations emit one row per changed key per
+micro-batch.  A changelog needs one row per record, so these functions keep
+the running value as group state and emit an update for every record in
+order.  Spark hands a key's rows of one micro-batch in unordered chunks; they
+are gathered (bounded by the micro-batch size), sorted by record order, and
+rows at or before the position already in state are dropped: those are
+re-deliveries of records handled in an earlier micro-batch, since a key's
+records arrive in offset order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+
+ZERO_TOLERANCE = 1e-6
+
+
+def _new_rows(
+    chunks: Iterator[pd.DataFrame], order: Sequence[str], last: tuple | None
+) -> pd.DataFrame:
+    """The chunks as one frame in `order`, without copies or rows at or before `last`."""
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    pdf = pdf.sort_values(list(order), kind="stable").drop_duplicates(subset=list(order))
+    if last is None or pdf.empty:
+        return pdf.reset_index(drop=True)
+    later = np.zeros(len(pdf), dtype=bool)
+    equal = np.ones(len(pdf), dtype=bool)
+    for col, bound in zip(order, last):
+        values = pdf[col].to_numpy()
+        later |= equal & (values > bound)
+        equal &= values == bound
+    return pdf[later].reset_index(drop=True)
+
+
+def _last_position(pdf: pd.DataFrame, order: Sequence[str]) -> tuple:
+    row = pdf.iloc[-1]
+    return tuple(int(row[c]) for c in order)
+
+
+def running_count(order: Sequence[str], out_cols: Sequence[str], count_name: str = "count"):
+    """State function: running count per key, one output row per record.
+
+    State: `(count, *last position)`.
+    """
+
+    def fn(key, chunks, state):
+        count, last = 0, None
+        if state.exists:
+            saved = state.get
+            count, last = int(saved[0]), tuple(int(v) for v in saved[1:])
+        pdf = _new_rows(chunks, order, last)
+        if pdf.empty:
+            return
+        pdf[count_name] = np.arange(count + 1, count + 1 + len(pdf), dtype=np.int64)
+        state.update((count + len(pdf), *_last_position(pdf, order)))
+        yield pdf[list(out_cols)]
+
+    return fn
+
+
+def running_sum_int32(order: Sequence[str], out_cols: Sequence[str], value: str, name: str = "total"):
+    """State function: running 32-bit wrapping sum per key, one row per record."""
+
+    def fn(key, chunks, state):
+        total, last = 0, None
+        if state.exists:
+            saved = state.get
+            total, last = int(saved[0]), tuple(int(v) for v in saved[1:])
+        pdf = _new_rows(chunks, order, last)
+        if pdf.empty:
+            return
+        sums = np.cumsum(pdf[value].to_numpy(dtype=np.int64) % 2**32) + total
+        wrapped = (sums + 2**31) % 2**32 - 2**31
+        pdf[name] = wrapped.astype(np.int32)
+        state.update((int(wrapped[-1]), *_last_position(pdf, order)))
+        yield pdf[list(out_cols)]
+
+    return fn
+
+
+def running_sum(order: Sequence[str], out_cols: Sequence[str], value: str, name: str, snap: bool = False):
+    """State function: running double sum per key, one row per record."""
+
+    def fn(key, chunks, state):
+        total, last = 0.0, None
+        if state.exists:
+            saved = state.get
+            total, last = float(saved[0]), tuple(int(v) for v in saved[1:])
+        pdf = _new_rows(chunks, order, last)
+        if pdf.empty:
+            return
+        sums = total + np.cumsum(pdf[value].to_numpy(dtype=np.float64))
+        if snap:
+            sums = np.where(np.abs(sums) < ZERO_TOLERANCE, 0.0, sums)
+        pdf[name] = sums
+        state.update((float(sums[-1]), *_last_position(pdf, order)))
+        yield pdf[list(out_cols)]
+
+    return fn
+
+
+def regroup_deltas(order: Sequence[str] = ("src_offset", "src_partition")):
+    """State function: signed deltas of a table regrouped by `country`.
+
+    Input rows: `src_partition, src_offset, tombstone, country, amount`.
+    State: whether the key holds a value, its country and amount, and the
+    last position.  Output rows: `src_partition, src_offset, seq, sign,
+    country, amount`.
+    """
+    cols = ["src_partition", "src_offset", "seq", "sign", "country", "amount"]
+
+    def fn(key, chunks, state):
+        held, last = None, None
+        if state.exists:
+            saved = state.get
+            if saved[0]:
+                held = (saved[1], saved[2])
+            last = (int(saved[3]), int(saved[4]))
+        pdf = _new_rows(chunks, order, last)
+        if pdf.empty:
+            return
+        out = []
+        for sp, so, tomb, country, amount in zip(
+            pdf["src_partition"], pdf["src_offset"], pdf["tombstone"], pdf["country"], pdf["amount"]
+        ):
+            if held is not None:
+                out.append((sp, so, 0, -1, held[0], held[1]))
+            if tomb:
+                held = None
+            else:
+                held = (country, None if pd.isna(amount) else float(amount))
+                out.append((sp, so, 1, 1, country, held[1]))
+        lp = _last_position(pdf, order)
+        state.update((held is not None, held[0] if held else None, held[1] if held else None, *lp))
+        deltas = pd.DataFrame(out, columns=cols)
+        keep = deltas["country"].notna() & deltas["amount"].notna()
+        yield deltas[keep].astype({"src_partition": "int32", "seq": "int32", "sign": "int32"})
+
+    return fn
