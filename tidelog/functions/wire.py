@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CANONICAL_NAN_BITS = 0x7FF8000000000000
 
@@ -82,7 +83,7 @@ def encode_int64(n: Column | str) -> Column:
     return F.unhex(F.lpad(F.hex(_col(n).cast("bigint")), 16, "0"))
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(T.LongType())
 def float64_bits(x: pd.Series) -> pd.Series:
     """IEEE 754 bit pattern of each double, with NaN made canonical.
 

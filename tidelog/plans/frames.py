@@ -13,6 +13,14 @@ WIRE = "wire_log"
 CONSOLE = "console_lines"
 
 
+# Reference SQL (DuckDB dialect) over the raw table `console_lines`.
+KEYED_TEXT_INGEST_SQL = """
+SELECT line_no,
+  CASE WHEN strpos(line, ':') > 0 THEN substr(line, 1, strpos(line, ':') - 1) END AS key,
+  CASE WHEN strpos(line, ':') > 0 THEN substr(line, strpos(line, ':') + 1) ELSE line END AS value
+FROM console_lines"""
+
+
 def keyed_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Console lines `key:value` as keyed records, appended in line order."""
     lines = load(spark, data_dir, CONSOLE, CONSOLE_LINES)

@@ -28,6 +28,17 @@ ORDER_COUNTER = "merchant-order-count"
 MENU_COUNTER = "merchant-menu-access-count"
 
 
+# Reference SQL (DuckDB dialect, UTC session) over `merchant_click_log`.
+WINDOWED_COUNT_SQL = """
+SELECT key, date_trunc('hour', ts) AS window_start,
+       date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, count(*)::BIGINT AS count
+FROM (SELECT DISTINCT key, ts, src_partition, src_offset FROM merchant_click_log
+      WHERE key IS NOT NULL AND value IS NOT NULL)
+GROUP BY key, date_trunc('hour', ts)"""
+
+STREAM_SCAN_SQL = "SELECT DISTINCT key, value, src_partition, src_offset, ts FROM merchant_click_log"
+
+
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log with decoded `tombstone`, `place` and `error`."""
     return decoded(load(spark, data_dir, CLICK_LOG), CLICK)

@@ -32,6 +32,76 @@ NUMBER_LOG = "number_log"
 POSITION = ["src_partition", "src_offset"]
 
 
+# Reference SQL (DuckDB dialect) over the raw table `number_log`, used by the
+# tests to check the jobs.  `parsed` applies the strict 32-bit parse rule.
+_PARSED = """
+parsed AS (
+  SELECT DISTINCT key, value, src_partition, src_offset,
+    CASE WHEN regexp_full_match(value, '[+-]?[0-9]+')
+          AND TRY_CAST(value AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN TRY_CAST(value AS BIGINT) END AS n
+  FROM number_log)"""
+
+COUNT_BY_KEY_SQL = """
+SELECT key, count(*)::BIGINT AS count
+FROM (SELECT DISTINCT key, src_partition, src_offset FROM number_log
+      WHERE key IS NOT NULL AND value IS NOT NULL)
+GROUP BY key"""
+
+COUNT_CHANGELOG_SQL = """
+SELECT src_partition, src_offset, key,
+  (count(*) OVER (PARTITION BY key ORDER BY src_offset, src_partition
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS count
+FROM (SELECT DISTINCT key, src_partition, src_offset FROM number_log
+      WHERE key IS NOT NULL AND value IS NOT NULL)"""
+
+REDUCE_SUM_SQL = f"""
+WITH {_PARSED}
+SELECT key,
+  CAST((((sum(n)::HUGEINT + 2147483648) % 4294967296) + 4294967296) % 4294967296
+       - 2147483648 AS INTEGER) AS total
+FROM parsed WHERE key IS NOT NULL AND n IS NOT NULL GROUP BY key"""
+
+REDUCE_CHANGELOG_SQL = f"""
+WITH {_PARSED}
+SELECT src_partition, src_offset, key,
+  CAST((((sum(n::HUGEINT) OVER (PARTITION BY key ORDER BY src_offset, src_partition
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) + 2147483648) % 4294967296)
+        + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS total
+FROM parsed WHERE key IS NOT NULL AND n IS NOT NULL"""
+
+REDUCE_LATEST_SQL = """
+SELECT key, value, src_partition, src_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY src_offset DESC, src_partition DESC) AS rn
+  FROM number_log WHERE key IS NOT NULL AND value IS NOT NULL)
+WHERE rn = 1"""
+
+FILTER_VALUES_SQL = f"""
+WITH {_PARSED}
+SELECT key, value, src_partition, src_offset FROM parsed WHERE n IS NOT NULL AND n <> 123"""
+
+
+def _scaled_sql(factor: int) -> str:
+    return f"""
+WITH {_PARSED}
+SELECT key,
+  CAST(CAST(((({factor} * n + 2147483648) % 4294967296) + 4294967296) % 4294967296
+       - 2147483648 AS INTEGER) AS VARCHAR) AS value,
+  src_partition, src_offset
+FROM parsed WHERE n IS NOT NULL"""
+
+
+MAP_DOUBLE_SQL = _scaled_sql(2)
+MAP_VALUES_TRIPLE_SQL = _scaled_sql(3)
+
+COPY_LOG_SQL = "SELECT DISTINCT key, value, src_partition, src_offset, ts FROM number_log"
+
+FOREACH_LINES_SQL = """
+SELECT src_partition, src_offset,
+  'key=' || coalesce(key, 'null') || ', value=' || coalesce(value, 'null') AS line
+FROM (SELECT DISTINCT * FROM number_log)"""
+
+
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer-text log with `n` (parsed value or NULL) and `error`."""
     log = load(spark, data_dir, NUMBER_LOG)

@@ -24,6 +24,16 @@ COUNTRY_ROUTES = [("output-brazil", "brazil"), ("output-argentina", "argentina")
 UNKNOWN_ROUTE = "output-unknown"
 
 
+# Reference SQL (DuckDB dialect) for compaction over the raw table `sale_log`.
+LOG_COMPACTION_SQL = """
+SELECT key, value, src_partition, src_offset, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY src_offset DESC, src_partition DESC) AS rn
+  FROM sale_log WHERE key IS NOT NULL)
+WHERE rn = 1"""
+
+LOG_COMPACTION_PURGED_SQL = f"SELECT * FROM ({LOG_COMPACTION_SQL}) WHERE value IS NOT NULL"
+
+
 def sales(spark: SparkSession, data_dir: str, log: str = SALE_LOG) -> DataFrame:
     """A sales log with decoded `tombstone`, `country`, `amount` and `error`."""
     return decoded(load(spark, data_dir, log), SALES)

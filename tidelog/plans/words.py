@@ -25,6 +25,28 @@ TEXT_LOG = "text_lines"
 WORD_COUNT_TOPIC = "streams-wordcount-output"
 
 
+# Reference SQL (DuckDB dialect) over the raw table `text_lines`.  Queries that
+# lower-case are not stated in SQL: DuckDB's lower-casing differs from the
+# JVM's full Unicode mapping (dotted capital I, final sigma).
+COUNT_BY_VALUE_SQL = """
+SELECT value, count(*)::BIGINT AS count
+FROM (SELECT DISTINCT value, src_partition, src_offset FROM text_lines WHERE value IS NOT NULL)
+GROUP BY value"""
+
+
+def _pieces_sql(sep: str, piece: str) -> str:
+    return f"""
+SELECT src_partition, src_offset, CAST(i - 1 AS INTEGER) AS pos, key, parts[i] AS {piece}
+FROM (SELECT DISTINCT key, value, src_partition, src_offset,
+             string_split(value, '{sep}') AS parts
+      FROM text_lines WHERE value IS NOT NULL) AS r,
+     generate_series(1, len(parts)) AS t(i)"""
+
+
+SPLIT_SENTENCES_SQL = _pieces_sql(" ", "token")
+FLAT_MAP_VALUES_SQL = _pieces_sql(",", "value")
+
+
 def text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records of the text log that carry a value."""
     log = load(spark, data_dir, TEXT_LOG).where(F.col("value").isNotNull())
