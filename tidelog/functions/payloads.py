@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WS = r"[ \t\n\r]*"
@@ -90,10 +90,13 @@ def is_tombstone(value: Column | str) -> Column:
     return v.isNull() | (v == F.lit("")) | v.rlike(JSON_NULL)
 
 
-def _member_token(value: Column, name: str) -> Column:
+_MEMBERS = f"[{{,]{WS}({JSON_STRING}){WS}:{WS}({JSON_SCALAR})"
+
+
+def _member_token(keys: Column, tokens: Column, name: str) -> Column:
     """Raw JSON text of the last member called `name`; '' when absent."""
-    pattern = f'(?s)^.*[{{,]{WS}"{name}"{WS}:{WS}({JSON_SCALAR})'
-    return F.regexp_extract(value, pattern, 1)
+    from_end = F.array_position(F.reverse(keys), F.lit(f'"{name}"')).cast("int")
+    return F.when(from_end > 0, F.element_at(tokens, -from_end)).otherwise(F.lit(""))
 
 
 def _string_text(token: Column) -> Column:
@@ -144,31 +147,77 @@ def decode_payload(value: Column | str, schema: PayloadSchema) -> Column:
 
     Tombstones have `tombstone = true` and NULL fields.  Bad rows have NULL
     fields and a non-empty `error`.  For schemas without tombstones, empty and
-    `null` payloads are bad rows.
+    `null` payloads are bad rows.  On DataFrames prefer `decode_payload_frame`,
+    which evaluates each expression once per row.
     """
-    v = _col(value)
-    tomb = is_tombstone(v)
-    names = [f.name for f in schema.fields]
-    allowed = F.array(*[F.lit(f'"{n}"') for n in names])
-    keys = F.regexp_extract_all(v, F.lit(f"[{{,]{WS}({JSON_STRING}){WS}:"), 1)
-    unknown = F.filter(keys, lambda k: ~F.array_contains(allowed, k))
+    cols = _stages(_col(value))
+    tokens = {f.name: _member_token(cols["keys"], cols["tokens"], f.name) for f in schema.fields}
+    fields = {f.name: _decode_field(tokens[f.name], f) for f in schema.fields}
+    error = _error(cols["tomb"], cols["valid"], cols["keys"], fields, schema)
+    return _struct(cols["tomb"], error, {n: d for n, (d, _) in fields.items()}, schema)
+
+
+def decode_payload_frame(df: DataFrame, value: str, schema: PayloadSchema) -> DataFrame:
+    """Add the decoded payload of column `value` as columns `tombstone`,
+    one per field, and `error`.
+
+    The work is staged in projections, each step reading the columns of the
+    one before, so the grammar check, the member scan and every field's
+    decoding run once per row instead of once per reference.  The result
+    leaves through a one-row `inline`: Catalyst does not push later filters on
+    generated columns below it, so a filter such as `error IS NULL` cannot copy
+    the whole decoding into the filter.
+    """
+
+    def c(name: str) -> Column:
+        return F.col(f"_p_{name}")
+
+    out = df.withColumns({f"_p_{k}": v for k, v in _stages(F.col(value)).items()})
+    out = out.withColumns(
+        {f"_p_tok_{f.name}": _member_token(c("keys"), c("tokens"), f.name) for f in schema.fields}
+    )
     decoded = {}
-    field_errors = []
     for f in schema.fields:
-        d, e = _decode_field(_member_token(v, f.name), f)
-        decoded[f.name] = d
-        field_errors.append(e)
+        d, e = _decode_field(c(f"tok_{f.name}"), f)
+        decoded[f"_p_val_{f.name}"] = d
+        decoded[f"_p_err_{f.name}"] = e
+    out = out.withColumns(decoded)
+    fields = {f.name: (c(f"val_{f.name}"), c(f"err_{f.name}")) for f in schema.fields}
+    out = out.withColumn("_p_error", _error(c("tomb"), c("valid"), c("keys"), fields, schema))
+    values = {f.name: c(f"val_{f.name}") for f in schema.fields}
+    struct = _struct(c("tomb"), c("error"), values, schema)
+    return out.select(*df.columns, F.inline(F.array(struct)))
+
+
+def _stages(v: Column) -> dict[str, Column]:
+    tomb = is_tombstone(v)
+    valid = ~tomb & v.rlike(FLAT_OBJECT)
+    return {
+        "tomb": tomb,
+        "valid": valid,
+        "keys": F.when(valid, F.regexp_extract_all(v, F.lit(_MEMBERS), 1)),
+        "tokens": F.when(valid, F.regexp_extract_all(v, F.lit(_MEMBERS), 2)),
+    }
+
+
+def _error(
+    tomb: Column, valid: Column, keys: Column, fields: dict[str, tuple[Column, Column]], schema: PayloadSchema
+) -> Column:
+    allowed = F.array(*[F.lit(f'"{f.name}"') for f in schema.fields])
+    unknown = F.array_except(keys, allowed)
     structure_error = (
-        F.when(tomb, F.lit("payload is absent" if not schema.tombstones else None))
-        .when(~v.rlike(FLAT_OBJECT), F.lit("payload is not one flat JSON object"))
-        .when(F.size(unknown) > 0, F.concat(F.lit("unknown field "), F.element_at(unknown, 1)))
+        F.when(tomb, F.lit(None if schema.tombstones else "payload is absent"))
+        .when(~valid, F.lit("payload is not one flat JSON object"))
+        .when(F.size(unknown) > 0, F.concat(F.lit("unknown field "), F.try_element_at(unknown, F.lit(1))))
     )
-    error = F.coalesce(structure_error, *field_errors)
-    if schema.tombstones:
-        error = F.when(~tomb, error)
+    error = F.coalesce(structure_error, *[e for _, e in fields.values()])
+    return F.when(~tomb, error) if schema.tombstones else error
+
+
+def _struct(tomb: Column, error: Column, values: dict[str, Column], schema: PayloadSchema) -> Column:
     good = error.isNull() & ~tomb
     parts = [tomb.alias("tombstone") if schema.tombstones else F.lit(False).alias("tombstone")]
-    parts += [F.when(good, decoded[n]).alias(n) for n in names]
+    parts += [F.when(good, values[f.name]).alias(f.name) for f in schema.fields]
     parts.append(error.alias("error"))
     return F.struct(*parts)
 

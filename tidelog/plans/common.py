@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.payloads import PayloadSchema, decode_payload
+from tidelog.functions.payloads import PayloadSchema, decode_payload_frame
 from tidelog.sources.logs import RECORD_LOG, read_log, table_path
 from tidelog.sources.sinks import write_log
 from tidelog.workspace import run_folder
@@ -18,9 +18,7 @@ def load(spark: SparkSession, data_dir: str, name: str, schema=RECORD_LOG) -> Da
 
 def decoded(log: DataFrame, schema: PayloadSchema) -> DataFrame:
     """The log with the payload's fields, `tombstone` and `error` as columns."""
-    parsed = log.withColumn("_p", decode_payload(F.col("value"), schema))
-    fields = ["tombstone", *[f.name for f in schema.fields], "error"]
-    return parsed.select(*log.columns, *[F.col(f"_p.{f}").alias(f) for f in fields])
+    return decode_payload_frame(log, "value", schema)
 
 
 def quarantine(bad: DataFrame, folder: str) -> str:
