@@ -49,12 +49,17 @@ def _bucketed(
     dedupe_on: Sequence[str] | None,
 ) -> tuple[DataFrame, list[str]]:
     keys = [*key_cols, _BUCKET]
-    d = df.withColumn(_BUCKET, F.floor(F.col(offset_col) / F.lit(bucket_width)))
+    # Never NULL, so joins on the bucket infer no extra filter and both uses
+    # of the partitioned rows below stay identical (one shuffle, reused).
+    bucket = F.coalesce(F.floor(F.col(offset_col) / F.lit(bucket_width)), F.lit(-1).cast("bigint"))
+    d = df.withColumn(_BUCKET, bucket)
     # One explicit exchange: every later step (dedupe, windows, bucket totals)
     # is clustered on (key, bucket) and reuses it.
     d = d.repartition(*[F.col(k) for k in keys])
     if dedupe_on:
-        d = d.dropDuplicates([*keys, *dedupe_on])
+        # Copies are exact: distinct whole rows is a hash aggregate on the
+        # rows already clustered by (key, bucket), with no new exchange.
+        d = d.distinct()
     return d, keys
 
 

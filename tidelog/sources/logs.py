@@ -95,6 +95,13 @@ def unique_records(df: DataFrame, identity: tuple[str, ...] = RECORD_ID) -> Data
     """Keep one row per record: re-deliveries share the record's identity.
 
     Copies are exact, so any filter or per-row projection may run before this
-    step; keeping the identity columns narrow keeps the shuffle small.
+    step; projecting to the needed columns first keeps the shuffle small.  The
+    identity columns must be among the columns.
     """
-    return df.dropDuplicates(list(identity))
+    missing = [c for c in identity if c not in df.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    # Re-deliveries are exact copies, so whole-row distinct keeps one row per
+    # record; unlike a subset dedupe it needs no `first()` buffers and runs as
+    # a hash aggregate.
+    return df.distinct()
