@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import numbers, payloads, text, wire
 
+# Every key, sale, click and reading below is made up for the tests.
+
 
 def _one_col(spark, values, type_="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {type_}")

@@ -16,6 +16,8 @@ from tidelog.sources.logs import RECORD_LOG
 
 POS = ["src_partition", "src_offset"]
 
+# Every key, sale, click and reading below is made up for the tests.
+
 
 def _log(spark, rows, partition=0):
     """A record log from (key, value) pairs at offsets 0, 1, 2, ..."""

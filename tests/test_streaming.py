@@ -17,6 +17,8 @@ from tidelog.streaming import jobs
 
 POS = ["src_partition", "src_offset"]
 
+# Every key, sale, click and reading below is made up for the tests.
+
 
 def _log_rows(values, keys, seed, copies=True):
     """Records over two partitions in offset order, each key in one partition."""
