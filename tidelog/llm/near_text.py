@@ -148,8 +148,8 @@ def _star_pairs(nodes: DataFrame, rank: Column) -> DataFrame:
     return pairs.select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b")).distinct()
 
 
-def _leaf_pairs(nodes: DataFrame) -> DataFrame:
-    """All unlinked pairs alike in sketch in small nodes; larger nodes are first branched by further tokens."""
+def _leaves(nodes: DataFrame) -> DataFrame:
+    """Small nodes as they are, and larger ones branched by their classes' further tokens."""
     leaves = None
     for level in range(FIRST_LEVEL, LEVELS + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size"))
@@ -160,6 +160,11 @@ def _leaf_pairs(nodes: DataFrame) -> DataFrame:
         if level < LEVELS:
             nodes = sized.where(F.col("size") > SMALL_NODE).drop("size")
             nodes = nodes.withColumn("node", F.xxhash64("node", F.col("path")[level]))
+    return leaves
+
+
+def _leaf_pairs(leaves: DataFrame) -> DataFrame:
+    """All unlinked pairs in the same leaf that are alike in sketch."""
     left, right = leaves.alias("l"), leaves.alias("r")
     unlinked = (F.col("l.node") == F.col("r.node")) & (F.col("l.component") < F.col("r.component"))
     pairs = left.join(right, unlinked & (_agreeing("l.", "r.") >= MIN_AGREEING))
@@ -206,7 +211,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     links = _confirm(_star_pairs(_with_components(nodes, None), F.col("id")), sets, percent, f"{folder}/stars")
     pairs = _star_pairs(_with_components(nodes, links), F.xxhash64("node", "id"))
     links = links.unionByName(_confirm(pairs, sets, percent, f"{folder}/more_stars"))
-    pairs = _leaf_pairs(stored(_with_components(nodes, links), "unlinked"))
+    pairs = _leaf_pairs(stored(_leaves(stored(_with_components(nodes, links), "unlinked")), "small_nodes"))
     links = links.unionByName(_confirm(pairs, sets, percent, f"{folder}/leaves"))
 
     least = linkable.groupBy("set_id").agg(F.min("doc_id").alias("id"))
