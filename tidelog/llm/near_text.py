@@ -14,12 +14,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.components import connected_components
+from tidelog.llm.list_blocks import paired_blocks
 from tidelog.llm.words import blocks, hash_words, mix
 from tidelog.workspace import run_folder
 
@@ -31,6 +33,9 @@ TREES = 16
 LEVELS = 4
 FIRST_LEVEL = 2
 SMALL_NODE = 64
+#: Classes of a leaf that one task compares with as many others; more go to several tasks.
+LEAF_BLOCK = 256
+_COLUMNS = 4096
 _TOKENS = TREES * LEVELS
 _SKETCH_WORDS = _TOKENS // 16
 _SKETCH = [f"s{k}" for k in range(_SKETCH_WORDS)]
@@ -163,12 +168,51 @@ def _leaves(nodes: DataFrame) -> DataFrame:
     return leaves
 
 
-def _leaf_pairs(leaves: DataFrame) -> DataFrame:
-    """All unlinked pairs in the same leaf that are alike in sketch."""
+def compare_sets(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between unlinked classes of one group (id, component, shingles), each to the least class it is joined to."""
+    rows = rows.sort_values("id", ignore_index=True)
+    sets = [np.frombuffer(found, np.uint64) for found in rows["shingles"]]
+    sizes = np.array([len(found) for found in sets])
+    _, shingle, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    common = np.cumsum(held > 1) - 1  # only shingles of several sets count
+    owner, shingle = owner[held[shingle] > 1], common[shingle[held[shingle] > 1]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    for first in range(0, int(common[-1]) + 1, _COLUMNS):
+        inside = slice(*np.searchsorted(shingle, (first, first + _COLUMNS)))
+        present = np.zeros((len(sets), _COLUMNS), np.float32)
+        present[owner[inside], shingle[inside] - first] = 1
+        shared += present @ present.T
+    component = rows["component"].to_numpy()
+    alike = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    at, other = np.nonzero(np.triu(alike & (component[:, None] != component[None, :]), 1))
+    group, before = np.arange(len(sets)), None
+    while before is None or (group != before).any():
+        before = group.copy()
+        np.minimum.at(group, at, before[other])
+        np.minimum.at(group, other, before[at])
+    ids = rows["id"].to_numpy()
+    joined = np.flatnonzero(group != np.arange(len(sets)))
+    return pd.DataFrame({"a": ids[group[joined]], "b": ids[joined]})
+
+
+def _leaf_links(leaves: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links between unlinked classes of the same leaf, written to `folder`.
+
+    Only classes alike in sketch to an unlinked one take part.  Leaves are
+    compared on the full sets in groups of bounded size, which return links
+    alone, however many pairs they look at.
+    """
     left, right = leaves.alias("l"), leaves.alias("r")
-    unlinked = (F.col("l.node") == F.col("r.node")) & (F.col("l.component") < F.col("r.component"))
-    pairs = left.join(right, unlinked & (_agreeing("l.", "r.") >= MIN_AGREEING))
-    return pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+    unlinked = (F.col("l.node") == F.col("r.node")) & (F.col("l.component") != F.col("r.component"))
+    active = left.join(right, unlinked & (_agreeing("l.", "r.") >= MIN_AGREEING), "left_semi")
+    members = paired_blocks(active.select("node", "id", "component").distinct(), ["node"], LEAF_BLOCK).join(sets, "id")
+    members.groupBy("node", "low", "high").applyInPandas(
+        lambda rows: compare_sets(rows, percent), "a long, b long"
+    ).write.parquet(folder)
+    return leaves.sparkSession.read.parquet(folder)
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -211,8 +255,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     links = _confirm(_star_pairs(_with_components(nodes, None), F.col("id")), sets, percent, f"{folder}/stars")
     pairs = _star_pairs(_with_components(nodes, links), F.xxhash64("node", "id"))
     links = links.unionByName(_confirm(pairs, sets, percent, f"{folder}/more_stars"))
-    pairs = _leaf_pairs(stored(_leaves(stored(_with_components(nodes, links), "unlinked")), "small_nodes"))
-    links = links.unionByName(_confirm(pairs, sets, percent, f"{folder}/leaves"))
+    leaves = stored(_leaves(stored(_with_components(nodes, links), "unlinked")), "small_nodes")
+    links = links.unionByName(_leaf_links(leaves, sets, percent, f"{folder}/leaves"))
 
     least = linkable.groupBy("set_id").agg(F.min("doc_id").alias("id"))
     groups = least.join(connected_components(links), "id", "left")

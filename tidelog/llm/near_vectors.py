@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.components import connected_components
+from tidelog.llm.list_blocks import paired_blocks
 from tidelog.workspace import run_folder
 
 MIN_COSINE = 0.93
@@ -121,11 +122,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     described.withColumn("listed", F.slice("near", F.lit(1), F.size("near") - needed + 1)).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index").withColumn("pivot", F.explode("listed")).drop("listed", "same")
     key = ["label", "size", "pivot"]
-    lengths = index.groupBy(*key).agg(F.ceil(F.count("*") / LIST_BLOCK).alias("blocks")).where(F.col("blocks") >= 1)
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    placed = index.join(lengths, key).withColumn("block", own)
-    placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    placed = paired_blocks(index, key, LIST_BLOCK)
 
     def links_of(rows: pd.DataFrame) -> pd.DataFrame:
         return compare_list(rows, min_cosine, min(SHARED, len(rows["near"].iloc[0])))
