@@ -76,6 +76,9 @@ SALES_CASES = {
     "null": (True, None, None, False),
     " null ": (True, None, None, False),
     "{}": (False, "", 0.0, False),
+    '{"country":"a\\x"}': (False, None, None, True),
+    '{"country":"a\tb"}': (False, None, None, True),
+    '{"country":"a\\u0062"}': (False, "ab", 0.0, False),
     '{"amount":null}': (False, "", None, False),
     '{"country":null,"amount":5}': (False, None, 5.0, False),
     '{"country":"brazil","amount":100.5}': (False, "brazil", 100.5, False),

@@ -30,27 +30,27 @@ def _sales_json(country, amount):
 
 
 def test_word_count_updates_six_rows(spark):
-    log = _log(spark, [("1", "Super Kafka Testing"), ("2", "Kafka Streams Testing")])
+    log = _log(spark, [("1", "Blue Paper Boats"), ("2", "Paper Lantern Boats")])
     rows = word_count_updates(word_tokens(log)).orderBy("src_offset", "pos").collect()
     assert [(r.word, r["count"]) for r in rows] == [
-        ("super", 1), ("kafka", 1), ("testing", 1), ("kafka", 2), ("streams", 1), ("testing", 2)
+        ("blue", 1), ("paper", 1), ("boats", 1), ("paper", 2), ("lantern", 1), ("boats", 2)
     ]
 
 
 def test_table_regroup_fixture(spark):
-    sales = [("joe", ("brazil", 100.0)), ("mike", ("mexico", 10.0)), ("joe", ("argentina", 1.0)),
-             ("mike", ("brazil", 11.0)), ("anna", ("brazil", 1.0)), ("joe", None), ("mike", None),
-             ("anna", None)]
+    sales = [("lena", ("chile", 40.5)), ("omar", ("peru", 7.0)), ("lena", ("uruguay", 3.0)),
+             ("omar", ("chile", 9.0)), ("ines", ("chile", 2.5)), ("lena", None), ("omar", None),
+             ("ines", None)]
     log = _log(spark, [(k, None if v is None else _sales_json(*v)) for k, v in sales])
     updates = tables.table_updates(decoded(log, SALES))
     deltas = tables.regroup_deltas(updates, F.col("country"), F.col("amount"))
     changelog = tables.retracting_sum_changelog(deltas).orderBy("src_offset", "seq").collect()
     assert [(r.group, r.total) for r in changelog] == [
-        ("brazil", 100.0), ("mexico", 10.0), ("brazil", 0.0), ("argentina", 1.0), ("mexico", 0.0),
-        ("brazil", 11.0), ("brazil", 12.0), ("argentina", 0.0), ("brazil", 1.0), ("brazil", 0.0),
+        ("chile", 40.5), ("peru", 7.0), ("chile", 0.0), ("uruguay", 3.0), ("peru", 0.0),
+        ("chile", 9.0), ("chile", 11.5), ("uruguay", 0.0), ("chile", 2.5), ("chile", 0.0),
     ]
     totals = {r.group: r.total for r in tables.retracting_sum(deltas).collect()}
-    assert totals == {"brazil": 0.0, "mexico": 0.0, "argentina": 0.0}
+    assert totals == {"chile": 0.0, "peru": 0.0, "uruguay": 0.0}
 
 
 def test_regroup_same_group_and_unseen_delete(spark):
@@ -61,7 +61,7 @@ def test_regroup_same_group_and_unseen_delete(spark):
 
 
 def test_latest_value_table_and_compaction(spark):
-    rows = [("brazil", _sales_json("brazil", 100.0)), ("mexico", _sales_json("mexico", 10.0)),
+    rows = [("brazil", _sales_json("brazil", 31.0)), ("mexico", _sales_json("mexico", 14.0)),
             ("argentina", _sales_json("argentina", 1.0)), ("brazil", _sales_json("brazil", 2.0)),
             ("brazil", None), ("null", _sales_json("argentina", 2.0)), ("", _sales_json("argentina", 2.0))]
     log = _log(spark, rows)

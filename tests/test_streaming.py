@@ -1,122 +1,119 @@
-"""Streaming jobs cut into several micro-batches and restarted from their
-checkpoints give exactly the batch results, each row once."""
+"""Live jobs give the batch results whatever the order of arrival, the cut
+into micro-batches, the re-deliveries and the restarts."""
 
 from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidelog.functions.payloads import SALES
-from tidelog.operators import aggregates, tables
-from tidelog.plans.common import decoded
-from tidelog.plans.words import word_count_updates, word_tokens
-from tidelog.sources.logs import RECORD_LOG
+from tidelog.plans import accounts, merchants, numbers, sales, sensors, words
+from tidelog.sources.logs import RECORD_LOG, table_path
 from tidelog.sources.sinks import SnapshotTable, read_batches
 from tidelog.streaming import jobs
 
-POS = ["src_partition", "src_offset"]
+POSITION = ["src_partition", "src_offset"]
 
 # Every key, sale, click and reading below is made up for the tests.
 
 
-def _log_rows(values, keys, seed, copies=True):
-    """Records over two partitions in offset order, each key in one partition."""
+def _rows(values, keys, seed):
+    """Records spread over four partitions, with gaps between offsets, in random order."""
     rng = random.Random(seed)
-    rows, offsets = [], [0, 0]
-    for i in range(len(values)):
-        key = rng.choice(keys)
-        part = 0 if key is None else hash(key) % 2
-        offsets[part] += rng.randint(1, 2)
-        rows.append((key, values[i], part, offsets[part], None))
-    rows.sort(key=lambda r: (r[3], r[2]))
+    offsets = [0] * 4
+    rows = []
+    for value in values:
+        partition = rng.randrange(4)
+        offsets[partition] += rng.randint(1, 3)
+        rows.append((rng.choice(keys), value, partition, offsets[partition], None))
+    rng.shuffle(rows)
     return rows
 
 
-def _feed(spark, rows, folder, cuts, run):
-    """Write `rows` in `cuts` consecutive files; after each file, run the job
-    (a restart from the checkpoint).  Re-deliveries land in later files."""
-    n = len(rows)
-    bounds = [round(n * i / cuts) for i in range(cuts + 1)]
-    for i in range(cuts):
-        chunk = rows[bounds[i]:bounds[i + 1]]
-        if i > 0:
-            chunk = chunk + rows[bounds[i - 1]:bounds[i]][:3]  # copies of earlier records
-        spark.createDataFrame(chunk, RECORD_LOG).coalesce(1).write.mode("append").parquet(folder)
+def _feed(spark, rows, folder, run, cuts=3):
+    """Deliver `rows` in parts, each with copies of earlier records, and restart the job after each."""
+    bounds = [len(rows) * cut // cuts for cut in range(cuts + 1)]
+    for first, last in zip(bounds, bounds[1:]):
+        part = rows[first:last] + rows[:first][::7]
+        spark.createDataFrame(part, RECORD_LOG).repartition(2).write.mode("append").parquet(folder)
         run()
 
 
-def test_streaming_count_changelog_equals_batch(spark, scratch):
-    rows = _log_rows([str(i) for i in range(300)], ["hot"] * 5 + ["a", "b", None], seed=1)
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    _feed(spark, rows, src, 4, lambda: jobs.run_count_changelog(spark, src, out, ck))
-    got = spark.read.parquet(out)
-    batch_in = spark.createDataFrame(rows, RECORD_LOG).where(F.col("key").isNotNull())
-    want = aggregates.running_count(batch_in.select("key", *POS)).select(*POS, "key", "count")
-    assert got.count() == want.count()
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+def _same(got, want):
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(got.columns).collect()))
 
 
-def test_streaming_word_count_equals_batch(spark, scratch):
-    rng = random.Random(5)
-    lines = [" ".join(rng.choice(["Alpha", "beta", "", "GAMMA", "beta"]) for _ in range(rng.randint(0, 6)))
-             for _ in range(120)]
-    rows = _log_rows(lines, [None], seed=2)
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    _feed(spark, rows, src, 3, lambda: jobs.run_word_count_changelog(spark, src, out, ck))
-    got = spark.read.parquet(out)
-    records = spark.createDataFrame(rows, RECORD_LOG).dropDuplicates(POS)
-    want = word_count_updates(word_tokens(records))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+def _sales(seed):
+    rng = random.Random(seed)
+    broken = [None, "null", "{bad", '{"country":"a\\x"}']
+    good = ['{"country":"%s","amount":%d}' % (c, n) for c in ("brazil", "peru", "chile") for n in range(1, 30)]
+    return [rng.choice(broken) if rng.random() < 0.15 else rng.choice(good) for _ in range(200)]
+
+
+LINES = ["Alpha beta  GAMMA", "beta ", "", None, "alpha, delta alpha"] * 20
+
+
+@pytest.mark.parametrize(
+    ("log", "values", "keys", "result"),
+    [
+        ("number_log", [str(n % 9) for n in range(200)], ["hot"] * 5 + ["a", None], numbers.reduce_changelog),
+        ("text_lines", LINES, [None, "d"], words.word_count_changelog),
+        ("account_sale_log", _sales(3), ["A1", "A2", "A3", None], accounts.table_aggregate_changelog),
+    ],
+)
+def test_results_of_accepted_records_equal_batch(spark, scratch, log, values, keys, result):
+    rows = _rows(values, keys, seed=1)
+    source, live, batch = f"{scratch}/source", f"{scratch}/live", f"{scratch}/batch"
+    accepted = table_path(live, log)
+    _feed(spark, rows, source, lambda: jobs.accept_records(spark, source, accepted, f"{scratch}/ck", files_per_batch=1))
+    assert spark.read.parquet(accepted).count() == len(rows)
+    spark.createDataFrame(rows, RECORD_LOG).write.parquet(table_path(batch, log))
+    _same(result(spark, live), result(spark, batch))
+
+
+def test_temperature_alarm_and_its_quarantine(spark, scratch):
+    readings = ['{"station":"S%d","temperature":%d.5,"timestamp":%d}' % (n % 3, 20 + n % 10, n) for n in range(90)]
+    rows = _rows([*readings, "{bad"], ['"S0"', '"S1"'], seed=9)
+    source, alarms, bad = f"{scratch}/source", f"{scratch}/alarms", f"{scratch}/bad"
+    _feed(spark, rows, source, lambda: jobs.run_temperature_alarm(spark, source, alarms, bad, f"{scratch}/ck"))
+    spark.createDataFrame(rows, RECORD_LOG).write.parquet(table_path(f"{scratch}/batch", "temperature_log"))
+    want = sensors.temperature_alarm(spark, f"{scratch}/batch")
+    _same(read_batches(spark, alarms, want.schema), want)
+    assert [row.value for row in read_batches(spark, bad, "value string").collect()] == ["{bad"]
+
+
+def test_merchant_routes_and_counts(spark, scratch):
+    clicks = ['{"place":"%s"}' % place for place in ("ORDER", "MENU", "CART", "menu")] * 25
+    rows = _rows(clicks, ["m1", "m2", None], seed=5)
+    source, routes, counts = f"{scratch}/source", f"{scratch}/routes", f"{scratch}/counts"
 
+    def run():
+        jobs.run_merchant_routing(spark, source, routes, f"{scratch}/q1", f"{scratch}/ck1")
+        jobs.run_merchant_counts(spark, source, counts, f"{scratch}/q2", f"{scratch}/ck2")
 
-def _sales_rows(seed):
-    rng = random.Random(seed)
-    values = []
-    for _ in range(200):
-        if rng.random() < 0.15:
-            values.append(rng.choice([None, "null", "{bad"]))
-        else:
-            values.append(f'{{"country":"{rng.choice(["brazil", "peru", "chile"])}","amount":{rng.randint(1, 50)}}}')
-    return _log_rows(values, ["a1", "a2", "a3", "a4", None], seed=seed)
+    _feed(spark, rows, source, run)
+    batch = f"{scratch}/batch"
+    spark.createDataFrame(rows, RECORD_LOG).write.parquet(table_path(batch, "merchant_click_log"))
+    _same(jobs.read_routed(spark, routes), merchants.merchant_routing(spark, batch))
+    table = SnapshotTable(spark, counts, jobs.COUNTS).read()
+    _same(table.where(F.col("counter") == jobs.ORDER_COUNTER).select("key", "count"), merchants.merchant_order_count(spark, batch))
 
 
-def test_streaming_table_aggregate_equals_batch(spark, scratch):
-    rows = _sales_rows(11)
-    src, ck = f"{scratch}/src", f"{scratch}/ck"
-    deltas, changelog, totals = f"{scratch}/deltas", f"{scratch}/changelog", f"{scratch}/totals"
+def test_sales_table_and_country_totals(spark, scratch):
+    rows = _rows(_sales(4), ["a1", "a2", "a3", "a4", None], seed=4)
+    source, table, totals = f"{scratch}/source", f"{scratch}/table", f"{scratch}/totals"
 
     def run():
-        jobs.run_country_deltas(spark, src, deltas, f"{scratch}/quarantine", ck)
-        jobs.run_country_totals(spark, deltas, changelog, totals, ck)
-
-    _feed(spark, rows, src, 3, run)
-    got = read_batches(spark, changelog, "src_partition int, src_offset bigint, seq int, country string, total double")
-    updates = tables.table_updates(decoded(spark.createDataFrame(rows, RECORD_LOG), SALES))
-    batch_deltas = tables.regroup_deltas(updates, F.col("country"), F.col("amount"))
-    want = tables.retracting_sum_changelog(batch_deltas).select(*POS, "seq", "group", "total")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    table = {r.country: r.total for r in SnapshotTable(spark, totals, jobs.TOTALS).read().collect()}
-    assert table == {r.group: r.total for r in tables.retracting_sum(batch_deltas).collect()}
-
-
-def test_streaming_table_snapshot_and_alarm_exactly_once(spark, scratch):
-    rows = _sales_rows(4)
-    src, ck, table = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/table"
-    _feed(spark, rows, src, 3, lambda: jobs.run_table_snapshot(spark, src, table, f"{scratch}/q", ck))
-    got = SnapshotTable(spark, table, jobs.SALES_TABLE).read().where(~F.col("tombstone"))
-    updates = tables.table_updates(decoded(spark.createDataFrame(rows, RECORD_LOG), SALES))
-    want = tables.table_snapshot(updates, ["country", "amount"])
-    cols = ["key", "country", "amount", *POS]
-    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
-
-    readings = [f'{{"station":"S{i % 3}","temperature":{20 + i % 10}.5,"timestamp":{i}}}' for i in range(90)]
-    trows = _log_rows(readings, ['"S0"', '"S1"'], seed=9)
-    tsrc, tck, alarms = f"{scratch}/tsrc", f"{scratch}/tck", f"{scratch}/alarms"
-    _feed(spark, trows, tsrc, 3, lambda: jobs.run_temperature_alarm(spark, tsrc, alarms, f"{scratch}/tq", tck))
-    out = read_batches(spark, alarms, "key string, station string, temperature double, timestamp bigint, "
-                                      "src_partition int, src_offset bigint")
-    expected = {(r[2], r[3]) for r in trows if float(r[1].split('"temperature":')[1].split(",")[0]) > 25}
-    positions = [(r.src_partition, r.src_offset) for r in out.collect()]
-    assert len(positions) == len(set(positions))
-    assert set(positions) == expected
+        jobs.run_table_snapshot(spark, source, table, f"{scratch}/q1", f"{scratch}/ck1")
+        jobs.run_country_totals(spark, source, f"{scratch}/accounts", totals, f"{scratch}/q2", f"{scratch}/ck2")
+
+    _feed(spark, rows, source, run)
+    batch = f"{scratch}/batch"
+    spark.createDataFrame(rows, RECORD_LOG).write.parquet(table_path(batch, "sale_log"))
+    current = sales.table_snapshot(spark, batch)
+    stored = SnapshotTable(spark, table, jobs.SALES_TABLE).read().where(~F.col("tombstone"))
+    _same(stored.select(current.columns), current)
+    reported = read_batches(spark, totals, "country string, total double, batch_id bigint")
+    last = reported.groupBy("country").agg(F.max_by("total", "batch_id").alias("total")).where("total > 0")
+    _same(last, current.groupBy("country").agg(F.sum("amount").alias("total")))

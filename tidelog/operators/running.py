@@ -141,12 +141,3 @@ def with_previous(
         name, F.when(F.col("_rn") == 1, F.col("_prev_b")).otherwise(F.col("_prev_in"))
     )
     return out.drop(_BUCKET, "_v", "_prev_in", "_rn", "_prev_b")
-
-
-def running_count_plain(key_cols: Sequence[str], order_cols: Sequence[str]) -> Column:
-    """Reference form of a running count: one window per key (for small data
-    and for checking `running_totals`)."""
-    w = Window.partitionBy(*key_cols).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return F.count(F.lit(1)).over(w)

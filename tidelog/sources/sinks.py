@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable
 
@@ -106,14 +105,3 @@ class SnapshotTable:
         """Write version `version` as `merge(previous version)`."""
         merged = merge(self.read(below=version))
         merged.write.mode("overwrite").parquet(self._folder(version))
-
-
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme for code that needs a plain local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_folder(path: str) -> None:
-    """Create a local folder for side outputs when the path is local."""
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

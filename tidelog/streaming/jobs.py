@@ -1,17 +1,19 @@
 """Live, restartable jobs over record logs read as streams.
 
 Every job reads a log folder as a stream from its earliest file, keeps its
-progress in a checkpoint folder and writes each result exactly once:
+progress in a checkpoint folder and uses each record once.  Re-deliveries are
+recognised by the record's position with Spark's stateful deduplication, so
+neither the cut into micro-batches nor the order of arrival matters:
 
-* per-record changelogs run `applyInPandasWithState` (see `state`) and
-  append to a file sink, whose commit log makes replays idempotent;
-* stateless logs and upsert tables use `foreachBatch`, writing batch `n`
-  into folders named after `n`, so a replayed batch replaces its own output.
-  Re-deliveries that arrive in a later micro-batch are dropped with a
-  per-partition high-water offset table (one row per source partition).
+* `accept_records` appends each record once to an accepted log.  Results that
+  depend on record order, such as running totals, are derived from that log,
+  because a late record changes the totals of all later ones;
+* routed logs and upsert tables use `foreachBatch`, writing batch `n` into
+  folders named after `n`, so a replayed batch replaces its own output.
 
 `run_*` functions take explicit source, output and checkpoint paths; running
-one again with the same checkpoint resumes where it stopped.
+one again with the same checkpoint resumes where it stopped.  With
+`files_per_batch`, a micro-batch reads at most so many new files.
 """
 
 from __future__ import annotations
@@ -21,23 +23,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidelog.functions.numbers import int32_error, parse_int32
 from tidelog.functions.payloads import CLICK, SALES, TEMPERATURE
 from tidelog.functions.text import lower_text, split_keep_all
+from tidelog.operators.tables import merge_upserts
 from tidelog.plans.common import decoded
 from tidelog.plans.merchants import MENU_COUNTER, MENU_ROUTE, ORDER_COUNTER, ORDER_ROUTE, route_clicks
 from tidelog.plans.sensors import alarm_readings
-from tidelog.sources.logs import RECORD_ID, RECORD_LOG, stream_log
+from tidelog.sources.logs import RECORD_ID, stream_log
 from tidelog.sources.sinks import SnapshotTable, read_batches, write_batch
-from tidelog.streaming import state
 
 POSITION = ["src_partition", "src_offset"]
-ORDER = ("src_offset", "src_partition")
-HIGH_WATER = T.StructType(
-    [T.StructField("src_partition", T.IntegerType()), T.StructField("src_offset", T.LongType())]
-)
 
 
 def _await(query) -> None:
@@ -74,157 +70,59 @@ def for_each_batch(
         _await(query)
 
 
-class HighWater:
-    """Highest offset handled per source partition, one version per batch."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, HIGH_WATER)
-
-    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Records of `batch` not seen before, each once; records the new marks."""
-        seen = self.table.read(below=batch_id).withColumnRenamed("src_offset", "_seen")
-        # One row per source partition: a size bound independent of the data.
-        fresh = (
-            batch.join(F.broadcast(seen), "src_partition", "left")
-            .where(F.col("_seen").isNull() | (F.col("src_offset") > F.col("_seen")))
-            .drop("_seen")
-            .dropDuplicates(list(RECORD_ID))
-        )
-
-        def merge(previous: DataFrame) -> DataFrame:
-            marks = batch.select(*POSITION).unionByName(previous)
-            return marks.groupBy("src_partition").agg(F.max("src_offset").alias("src_offset"))
-
-        fresh = fresh.persist()
-        fresh.count()
-        self.table.write_version(batch_id, merge)
-        return fresh
-
-
-def _keyed_state(
-    df: DataFrame, key: str, fn, out_schema: str, state_schema: str
-) -> DataFrame:
-    return df.groupBy(key).applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+def unique_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The log as a stream with each record once, however often and late its copies arrive."""
+    return stream_log(spark, source, max_files_per_trigger=files_per_batch).dropDuplicates(list(RECORD_ID))
 
 
-# ---------------------------------------------------------------- changelogs
-
-
-def run_count_changelog(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
-    """Live running count per key, one update per record with key and value."""
-    log = stream_log(spark, source).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    out_cols = ["src_partition", "src_offset", "key", "count"]
-    counted = _keyed_state(
-        log.select("key", *POSITION),
-        "key",
-        state.running_count(ORDER, out_cols),
-        "src_partition int, src_offset bigint, key string, count bigint",
-        "count bigint, src_offset bigint, src_partition int",
-    )
-    append_stream(counted, output, checkpoint)
-
-
-def run_reduce_changelog(
-    spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str
+def accept_records(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
 ) -> None:
-    """Live running wrapped integer sum per key; unparseable values quarantined."""
-    log = stream_log(spark, source).where(F.col("key").isNotNull())
-    parsed = log.withColumns({"n": parse_int32("value"), "error": int32_error("value")})
-    append_stream(parsed.where(F.col("error").isNotNull()), quarantine, f"{checkpoint}/quarantine")
-    out_cols = ["src_partition", "src_offset", "key", "total"]
-    summed = _keyed_state(
-        parsed.where(F.col("error").isNull()).select("key", "n", *POSITION),
-        "key",
-        state.running_sum_int32(ORDER, out_cols, "n"),
-        "src_partition int, src_offset bigint, key string, total int",
-        "total bigint, src_offset bigint, src_partition int",
-    )
-    append_stream(summed, output, f"{checkpoint}/results")
-
-
-def run_word_count_changelog(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
-    """Live word count: one update per word occurrence, in record order."""
-    log = stream_log(spark, source).where(F.col("value").isNotNull())
-    tokens = log.select(
-        *POSITION, F.posexplode(split_keep_all(lower_text("value"))).alias("pos", "word")
-    )
-    order = ("src_offset", "src_partition", "pos")
-    out_cols = ["src_partition", "src_offset", "pos", "word", "count"]
-    counted = _keyed_state(
-        tokens,
-        "word",
-        state.running_count(order, out_cols),
-        "src_partition int, src_offset bigint, pos int, word string, count bigint",
-        "count bigint, src_offset bigint, src_partition int, pos int",
-    )
-    append_stream(counted, output, checkpoint)
-
-
-def _stream_sales(spark: SparkSession, source: str) -> DataFrame:
-    return decoded(stream_log(spark, source), SALES)
-
-
-def run_sales_aggregate_changelog(
-    spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str
-) -> None:
-    """Live running sales total per key with each sale's own country."""
-    sales = _stream_sales(spark, source).where(F.col("key").isNotNull())
-    no_amount = F.col("error").isNull() & ~F.col("tombstone") & F.col("amount").isNull()
-    sales = sales.withColumn("error", F.when(no_amount, F.lit("amount is null")).otherwise(F.col("error")))
-    append_stream(sales.where(F.col("error").isNotNull()), quarantine, f"{checkpoint}/quarantine")
-    good = sales.where(F.col("error").isNull() & ~F.col("tombstone"))
-    out_cols = ["src_partition", "src_offset", "key", "country", "amount"]
-    summed = _keyed_state(
-        good.select("key", "country", "amount", *POSITION),
-        "key",
-        state.running_sum(ORDER, out_cols, "amount", "amount"),
-        "src_partition int, src_offset bigint, key string, country string, amount double",
-        "total double, src_offset bigint, src_partition int",
-    )
-    append_stream(summed, output, f"{checkpoint}/results")
+    """Copy a log live to `output`, each record once and unchanged.
+
+    Stops when all present files are read, or with `available_now=False` keeps running.
+    """
+    append_stream(unique_stream(spark, source, files_per_batch), output, checkpoint, available_now)
 
 
 # ------------------------------------------------------- stateless, exactly once
 
 
 def run_temperature_alarm(
-    spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str
+    spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Live high-temperature log; each reading once, bad ones quarantined."""
-    readings = decoded(stream_log(spark, source), TEMPERATURE)
-    marks = HighWater(spark, f"{checkpoint}/high_water")
+    readings = decoded(unique_stream(spark, source, files_per_batch), TEMPERATURE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = marks.fresh(batch, batch_id)
-        hot = alarm_readings(fresh)
-        bad = fresh.where(F.col("error").isNotNull()).unionByName(hot.where(F.col("error").isNotNull()))
+        hot = alarm_readings(batch)
+        bad = batch.where(F.col("error").isNotNull()).unionByName(hot.where(F.col("error").isNotNull()))
         write_batch(bad, quarantine, batch_id)
         kept = hot.where(F.col("error").isNull()).select(
             "key", "station", "temperature", "timestamp", *POSITION
         )
         write_batch(kept, output, batch_id)
-        fresh.unpersist()
 
     for_each_batch(readings, handle, f"{checkpoint}/stream")
 
 
 def run_merchant_routing(
-    spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str
+    spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Live routing of clicks into one log per route, `output/<route>/batch=<n>`."""
-    clicks = decoded(stream_log(spark, source), CLICK)
-    marks = HighWater(spark, f"{checkpoint}/high_water")
+    clicks = decoded(unique_stream(spark, source, files_per_batch), CLICK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = marks.fresh(batch, batch_id)
-        write_batch(fresh.where(F.col("error").isNotNull()), quarantine, batch_id)
-        routed = route_clicks(fresh).select("route", "key", "value", *POSITION).persist()
+        write_batch(batch.where(F.col("error").isNotNull()), quarantine, batch_id)
+        routed = route_clicks(batch).select("route", "key", "value", *POSITION).persist()
         for route in (ORDER_ROUTE, MENU_ROUTE, "events-unknown"):
             write_batch(routed.where(F.col("route") == F.lit(route)), f"{output}/{route}", batch_id)
         routed.unpersist()
-        fresh.unpersist()
 
     for_each_batch(clicks, handle, f"{checkpoint}/stream")
 
@@ -254,17 +152,15 @@ COUNTS = T.StructType(
 
 
 def run_merchant_counts(
-    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Live order and menu counters per merchant, upserted into a table."""
-    clicks = decoded(stream_log(spark, source), CLICK)
-    marks = HighWater(spark, f"{checkpoint}/high_water")
+    clicks = decoded(unique_stream(spark, source, files_per_batch), CLICK)
     counts = SnapshotTable(spark, table, COUNTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = marks.fresh(batch, batch_id)
-        write_batch(fresh.where(F.col("error").isNotNull()), quarantine, batch_id)
-        routed = route_clicks(fresh).where(F.col("key").isNotNull())
+        write_batch(batch.where(F.col("error").isNotNull()), quarantine, batch_id)
+        routed = route_clicks(batch).where(F.col("key").isNotNull())
         counter = (
             F.when(F.col("route") == F.lit(ORDER_ROUTE), F.lit(ORDER_COUNTER))
             .when((F.col("route") == F.lit(MENU_ROUTE)) & (F.col("place") == F.lit("MENU")), F.lit(MENU_COUNTER))
@@ -281,7 +177,6 @@ def run_merchant_counts(
             return both.groupBy("counter", "key").agg(F.sum("count").alias("count"))
 
         counts.write_version(batch_id, merge)
-        fresh.unpersist()
 
     for_each_batch(clicks, handle, f"{checkpoint}/stream")
 
@@ -299,113 +194,72 @@ SALES_TABLE = T.StructType(
 
 
 def run_table_snapshot(
-    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Live latest-sale table: updated keys replaced, deleted keys marked deleted."""
-    from tidelog.operators.tables import merge_upserts
-
-    sales = _stream_sales(spark, source)
-    marks = HighWater(spark, f"{checkpoint}/high_water")
+    sales = decoded(unique_stream(spark, source, files_per_batch), SALES)
     snapshot = SnapshotTable(spark, table, SALES_TABLE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = marks.fresh(batch, batch_id)
-        write_batch(fresh.where(F.col("error").isNotNull()), quarantine, batch_id)
-        updates = fresh.where(F.col("key").isNotNull() & F.col("error").isNull())
+        write_batch(batch.where(F.col("error").isNotNull()), quarantine, batch_id)
+        updates = batch.where(F.col("key").isNotNull() & F.col("error").isNull())
 
         def merge(previous: DataFrame) -> DataFrame:
             merged = merge_upserts(previous, updates, ["country", "amount"])
             return merged.select(*SALES_TABLE.fieldNames())
 
         snapshot.write_version(batch_id, merge)
-        fresh.unpersist()
 
     for_each_batch(sales, handle, f"{checkpoint}/stream")
 
 
-# -------------------------------------------------------- retracting aggregates
-
-DELTAS = "src_partition int, src_offset bigint, seq int, sign int, country string, amount double"
-TOTALS = T.StructType([T.StructField("country", T.StringType()), T.StructField("total", T.DoubleType())])
-
-
-def run_country_deltas(
-    spark: SparkSession, source: str, deltas: str, quarantine: str, checkpoint: str
-) -> None:
-    """Stage one: each account's previous value as state, emitting signed deltas."""
-    sales = _stream_sales(spark, source)
-    append_stream(sales.where(F.col("error").isNotNull()), quarantine, f"{checkpoint}/quarantine")
-    updates = sales.where(F.col("key").isNotNull() & F.col("error").isNull())
-    out = _keyed_state(
-        updates.select("key", "tombstone", "country", "amount", *POSITION),
-        "key",
-        state.regroup_deltas(),
-        DELTAS,
-        "held boolean, country string, amount double, src_offset bigint, src_partition int",
-    )
-    append_stream(out, deltas, f"{checkpoint}/deltas")
-
-
 def run_country_totals(
-    spark: SparkSession, deltas: str, changelog: str, table: str, checkpoint: str
+    spark: SparkSession,
+    source: str,
+    table: str,
+    output: str,
+    quarantine: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Stage two: running total per country for every delta, plus a totals table."""
-    stream = spark.readStream.schema(DELTAS).parquet(deltas)
-    order = ("src_offset", "src_partition", "seq")
-    out_cols = ["src_partition", "src_offset", "seq", "country", "total"]
-    totals = _keyed_state(
-        stream.withColumn("signed", F.col("sign") * F.col("amount")),
-        "country",
-        state.running_sum(order, out_cols, "signed", "total", snap=True),
-        "src_partition int, src_offset bigint, seq int, country string, total double",
-        "total double, src_offset bigint, src_partition int, seq int",
-    )
-    current = SnapshotTable(spark, table, TOTALS)
+    """Totals over each account's latest sale, once per touched country per micro-batch.
+
+    A country that no account names any more is reported with 0.
+    """
+    sales = decoded(unique_stream(spark, source, files_per_batch), SALES)
+    accounts = SnapshotTable(spark, table, SALES_TABLE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changelog, batch_id)
-        last = batch.groupBy("country").agg(
-            F.max_by("total", F.struct(*[F.col(c) for c in order])).alias("total")
-        )
+        write_batch(batch.where(F.col("error").isNotNull()), quarantine, batch_id)
+        updates = batch.where(F.col("key").isNotNull() & F.col("error").isNull())
 
         def merge(previous: DataFrame) -> DataFrame:
-            kept = previous.join(last.select("country"), "country", "left_anti")
-            return kept.unionByName(last)
-
-        current.write_version(batch_id, merge)
-
-    for_each_batch(totals, handle, f"{checkpoint}/totals")
-
-
-def run_coalesced_totals(spark: SparkSession, deltas: str, output: str, checkpoint: str) -> None:
-    """Country totals emitted once per changed country per micro-batch."""
-    stream = spark.readStream.schema(DELTAS).parquet(deltas)
-    totals = stream.groupBy("country").agg(F.sum(F.col("sign") * F.col("amount")).alias("total"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output, batch_id)
+            return merge_upserts(previous, updates, ["country", "amount"]).select(*SALES_TABLE.fieldNames())
+
+        accounts.write_version(batch_id, merge)
+        before = accounts.read(below=batch_id).where(~F.col("tombstone"))
+        after = accounts.read(below=batch_id + 1).where(~F.col("tombstone"))
+        changed = updates.select("key").distinct()
+        touched = before.unionByName(after).join(changed, "key", "left_semi").select("country").distinct()
+        totals = after.groupBy("country").agg(F.sum(F.col("amount").cast("decimal(38,6)")).cast("double").alias("total"))
+        rows = touched.join(totals, "country", "left").select(
+            "country", F.coalesce("total", F.lit(0.0)).alias("total"), F.lit(batch_id).cast("bigint").alias("batch_id")
+        )
+        write_batch(rows, output, batch_id)
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{checkpoint}/coalesced")
-        .trigger(availableNow=True)
-    )
-    _await(writer.start())
+    for_each_batch(sales, handle, f"{checkpoint}/stream")
 
 
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
-def run_word_count_coalesced(spark: SparkSession, source: str, output: str, table: str, checkpoint: str) -> None:
+def run_word_count_coalesced(spark: SparkSession, source: str, output: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Word counts emitted once per changed word per micro-batch, plus a counts table."""
-    log = stream_log(spark, source).where(F.col("value").isNotNull())
-    marks = HighWater(spark, f"{checkpoint}/high_water")
+    log = unique_stream(spark, source, files_per_batch).where(F.col("value").isNotNull())
     counts = SnapshotTable(spark, table, WORD_COUNTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = marks.fresh(batch, batch_id)
-        words = fresh.select(F.explode(split_keep_all(lower_text("value"))).alias("word"))
+        words = batch.select(F.explode(split_keep_all(lower_text("value"))).alias("word"))
         increments = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
         def merge(previous: DataFrame) -> DataFrame:
@@ -415,25 +269,5 @@ def run_word_count_coalesced(spark: SparkSession, source: str, output: str, tabl
         counts.write_version(batch_id, merge)
         changed = counts.read(below=batch_id + 1).join(increments.select("word"), "word", "left_semi")
         write_batch(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output, batch_id)
-        fresh.unpersist()
 
     for_each_batch(log, handle, f"{checkpoint}/stream")
-
-
-__all__ = [
-    "RECORD_LOG",
-    "append_stream",
-    "for_each_batch",
-    "run_count_changelog",
-    "run_reduce_changelog",
-    "run_word_count_changelog",
-    "run_sales_aggregate_changelog",
-    "run_temperature_alarm",
-    "run_merchant_routing",
-    "run_merchant_counts",
-    "run_table_snapshot",
-    "run_country_deltas",
-    "run_country_totals",
-    "run_coalesced_totals",
-    "run_word_count_coalesced",
-]

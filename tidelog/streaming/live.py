@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.sources.logs import table_path
+from tidelog.functions.text import split_drop_trailing
+from tidelog.plans import accounts, merchants, numbers, sales, words
+from tidelog.plans.common import emit
+from tidelog.sources.logs import read_log, table_path
 from tidelog.sources.sinks import SnapshotTable, read_batches
 from tidelog.streaming import jobs
 from tidelog.workspace import run_folder
@@ -23,27 +26,71 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
     return run, f"{run}/checkpoint"
 
 
+def _accepted(spark: SparkSession, data_dir: str, job: str, log: str) -> str:
+    """Accept all records of `log` once; returns the folder that holds the accepted log under the same name."""
+    run, ck = _folders(spark, job)
+    jobs.accept_records(spark, table_path(data_dir, log), table_path(run, log), ck)
+    return run
+
+
+def streaming_copy_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live copy of the integer-text log."""
+    return read_log(spark, table_path(_accepted(spark, data_dir, "streaming_copy_log", "number_log"), "number_log"))
+
+
+def streaming_number_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter, doubling and tripling of one live log, each with its own output log."""
+    run = _accepted(spark, data_dir, "streaming_number_transforms", "number_log")
+    outputs = {"filter": numbers.filter_values, "map": numbers.map_double, "map-values": numbers.map_values_triple}
+    logs = [
+        transform(spark, run).select(F.lit(name).alias("transform"), "key", "value", "src_partition", "src_offset")
+        for name, transform in outputs.items()
+    ]
+    return logs[0].unionByName(logs[1]).unionByName(logs[2])
+
+
+def streaming_flat_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live split of text lines on commas, keeping the key."""
+    return words.flat_map_values_job(spark, _accepted(spark, data_dir, "streaming_flat_map_values", "text_lines"))
+
+
+def streaming_country_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live routing of sales into one log per country."""
+    return sales.branch_by_key(spark, _accepted(spark, data_dir, "streaming_country_routing", "sale_log"))
+
+
+def streaming_merchant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest order click and latest menu click per merchant of a live log."""
+    return merchants.stream_to_table(
+        spark, _accepted(spark, data_dir, "streaming_merchant_tables", "merchant_click_log")
+    )
+
+
 def streaming_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live running count per key of the integer-text log."""
-    run, ck = _folders(spark, "streaming_count_by_key")
-    jobs.run_count_changelog(spark, table_path(data_dir, "number_log"), f"{run}/updates", ck)
-    return spark.read.parquet(f"{run}/updates")
+    return numbers.count_changelog(spark, _accepted(spark, data_dir, "streaming_count_by_key", "number_log"))
 
 
 def streaming_reduce_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live running integer sum per key of the integer-text log."""
-    run, ck = _folders(spark, "streaming_reduce_sum")
-    jobs.run_reduce_changelog(
-        spark, table_path(data_dir, "number_log"), f"{run}/updates", f"{run}/quarantine", ck
-    )
-    return spark.read.parquet(f"{run}/updates")
+    return numbers.reduce_changelog(spark, _accepted(spark, data_dir, "streaming_reduce_sum", "number_log"))
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live word count, one update per word occurrence."""
-    run, ck = _folders(spark, "streaming_word_count")
-    jobs.run_word_count_changelog(spark, table_path(data_dir, "text_lines"), f"{run}/updates", ck)
-    return spark.read.parquet(f"{run}/updates")
+    return words.word_count_changelog(spark, _accepted(spark, data_dir, "streaming_word_count", "text_lines"))
+
+
+def streaming_word_count_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live word count without trailing empty pieces, one update per word occurrence."""
+    run = _accepted(spark, data_dir, "streaming_word_count_trimmed", "text_lines")
+    tokens = words.word_tokens(words.text_records(spark, run), split_drop_trailing)
+    return emit(spark, words.word_count_updates(tokens), f"{run}/updates")
+
+
+def streaming_sales_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live running count of sales per key, tombstones included."""
+    return sales.sales_count_changelog(spark, _accepted(spark, data_dir, "streaming_sales_count", "sale_log"))
 
 
 def word_count_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +104,8 @@ def word_count_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_sales_aggregate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live running sales total per key, one update per accepted sale."""
-    run, ck = _folders(spark, "streaming_sales_aggregate_changelog")
-    jobs.run_sales_aggregate_changelog(
-        spark, table_path(data_dir, "sale_log"), f"{run}/updates", f"{run}/quarantine", ck
-    )
-    return spark.read.parquet(f"{run}/updates")
+    run = _accepted(spark, data_dir, "streaming_sales_aggregate_changelog", "sale_log")
+    return sales.sales_aggregate_changelog(spark, run)
 
 
 def streaming_temperature_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,25 +148,15 @@ def streaming_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _account_deltas(spark: SparkSession, data_dir: str, run: str, ck: str) -> str:
-    jobs.run_country_deltas(
-        spark, table_path(data_dir, "account_sale_log"), f"{run}/deltas", f"{run}/quarantine", ck
-    )
-    return f"{run}/deltas"
-
-
 def streaming_table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live country totals over the account table, one update per delta."""
-    run, ck = _folders(spark, "streaming_table_aggregate")
-    deltas = _account_deltas(spark, data_dir, run, ck)
-    jobs.run_country_totals(spark, deltas, f"{run}/changelog", f"{run}/totals", ck)
-    schema = "src_partition int, src_offset bigint, seq int, country string, total double"
-    return read_batches(spark, f"{run}/changelog", schema)
+    """Live country totals over the account table, one update per retraction or addition."""
+    run = _accepted(spark, data_dir, "streaming_table_aggregate", "account_sale_log")
+    return accounts.table_aggregate_changelog(spark, run)
 
 
 def streaming_regroup_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live country totals, once per changed country per micro-batch."""
     run, ck = _folders(spark, "streaming_regroup_coalesced")
-    deltas = _account_deltas(spark, data_dir, run, ck)
-    jobs.run_coalesced_totals(spark, deltas, f"{run}/coalesced", ck)
-    return read_batches(spark, f"{run}/coalesced", "country string, total double, batch_id bigint")
+    source = table_path(data_dir, "account_sale_log")
+    jobs.run_country_totals(spark, source, f"{run}/accounts", f"{run}/totals", f"{run}/quarantine", ck)
+    return read_batches(spark, f"{run}/totals", "country string, total double, batch_id bigint")

@@ -2,9 +2,8 @@
 
 On a cluster the shared folder is the one named by `spark.checkpoint.dir`
 (also used for `DataFrame.checkpoint`).  When a local session has no such
-setting, a fresh folder under the system temporary directory is created and
-registered as the session's checkpoint folder; a cluster session without the
-setting is an error, because executors cannot share a machine-local folder.
+setting, a fresh folder under the system temporary directory is created once
+for the session; a cluster session without the setting is an error, because executors cannot share a machine-local folder.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_local_folders: dict[str, str] = {}  # by application, for local sessions without the setting
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,10 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="tidelog-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    application = spark.sparkContext.applicationId
+    if application not in _local_folders:
+        _local_folders[application] = tempfile.mkdtemp(prefix="tidelog-")
+        spark.sparkContext.setCheckpointDir(_local_folders[application])
+    return _local_folders[application]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
