@@ -9,6 +9,7 @@ the start of the archive keeps only the candidates that this chain reaches.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -46,7 +47,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, f
 
 
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write a record for each row of `pages` (page_id, url, html) to WARC files in `folder`.
+    """Write a record for each row of `pages` (page_id, url, html) to gzipped WARC files in `folder`.
 
     A null html counts as empty.  Of pages with equal payloads of at least 100
     bytes, that with the least page_id is the response and the others revisit
@@ -86,6 +87,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
         .select(F.col("archive").cast("string"))
         .write.option("maxRecordsPerFile", 1)
         .option("lineSep", _END.decode())
+        .option("compression", "gzip")
         .text(folder)
     )
 
@@ -122,7 +124,7 @@ def reachable_records(archive: bytes) -> Iterator[tuple[dict[bytes, bytes], byte
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Captures of all archives in `folder`.
+    """Captures of all archives in `folder`, gzipped or plain.
 
     Returns page_id, payload_bytes and payload_digest (of the full payload),
     record_type (response or revisit) and refers_to (the page that a revisit
@@ -138,7 +140,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for fields, block in reachable_records(content.as_py()):
+                archive = content.as_py()
+                archive = gzip.decompress(archive) if archive.startswith(b"\x1f\x8b") else archive
+                for fields, block in reachable_records(archive):
                     http, _, payload = block.partition(_END)
                     digest = fields[b"WARC-Payload-Digest"].removeprefix(b"sha256:").decode()
                     kind = fields[b"WARC-Type"].decode()
