@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.tokens import TextEncoder
+from tidelog.llm.tokens import shared_encoder
 
 END_ID = 0
 FRAME_BYTES = 1 << 18
@@ -104,7 +104,7 @@ def write_token_shards(
     end = int(end_id).to_bytes(4, "little")
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, documents, size = TextEncoder(tokenizer_file), [], 0
+        encoder, documents, size = shared_encoder(tokenizer_file), [], 0
         order = TaskContext.get().partitionId() << 32
 
         def shard() -> pa.RecordBatch:

@@ -6,9 +6,10 @@ import os
 import re
 import struct
 
+import tokenizers
 from tokenizers import Tokenizer
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 600_000
 #: A single space between two other characters: every byte-level pre-token starts or ends here.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -67,3 +68,15 @@ class TextEncoder:
             first, *rest = _CUT.split(text)
             known = self.rest.get
             return self.first.encode(first) + b"".join([known(word) or self.rest.encode(word) for word in rest])
+
+
+def shared_encoder(path: str) -> TextEncoder:
+    """This process's encoder for `path`, with the words that earlier tasks have encoded.
+
+    Python workers outlive tasks, but this package's functions are shipped anew
+    with each one.  So the encoder is kept with the `tokenizers` module, which stays.
+    """
+    kept = tokenizers.__dict__.setdefault("_shared_encoders", {})
+    if path not in kept:
+        kept[path] = TextEncoder(path)
+    return kept[path]
