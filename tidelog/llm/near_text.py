@@ -201,15 +201,19 @@ def compare_sets(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _leaf_links(leaves: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links between unlinked classes of the same leaf, written to `folder`.
 
-    Only classes alike in sketch to an unlinked one take part.  Leaves are
-    compared on the full sets in groups of bounded size, which return links
-    alone, however many pairs they look at.
+    Leaves are cut into groups of bounded size, in which every two classes of a
+    leaf meet.  Classes alike in sketch to an unlinked one of their group are
+    compared on the full sets, and only links are returned.
     """
-    left, right = leaves.alias("l"), leaves.alias("r")
-    unlinked = (F.col("l.node") == F.col("r.node")) & (F.col("l.component") != F.col("r.component"))
+    groups = ["node", "low", "high"]
+    dealt = paired_blocks(leaves, ["node"], LEAF_BLOCK)
+    left, right = dealt.alias("l"), dealt.alias("r")
+    unlinked = F.col("l.component") != F.col("r.component")
+    for name in groups:
+        unlinked &= F.col(f"l.{name}") == F.col(f"r.{name}")
     active = left.join(right, unlinked & (_agreeing("l.", "r.") >= MIN_AGREEING), "left_semi")
-    members = paired_blocks(active.select("node", "id", "component").distinct(), ["node"], LEAF_BLOCK).join(sets, "id")
-    members.groupBy("node", "low", "high").applyInPandas(
+    members = active.select(*groups, "id", "component").distinct().join(sets, "id")
+    members.groupBy(*groups).applyInPandas(
         lambda rows: compare_sets(rows, percent), "a long, b long"
     ).write.parquet(folder)
     return leaves.sparkSession.read.parquet(folder)
