@@ -79,6 +79,12 @@ SALES_CASES = {
     '{"country":"a\\x"}': (False, None, None, True),
     '{"country":"a\tb"}': (False, None, None, True),
     '{"country":"a\\u0062"}': (False, "ab", 0.0, False),
+    '{"coun\\u0074ry":"x"}': (False, "x", 0.0, False),
+    '{"country":"a","coun\\u0074ry":"b"}': (False, "b", 0.0, False),
+    '{"\\u0078":"x"}': (False, None, None, True),
+    '{"amount":1e999}': (False, None, None, True),
+    '{"amount":"-1e999"}': (False, None, None, True),
+    '{"amount":1.7e308}': (False, "", 1.7e308, False),
     '{"amount":null}': (False, "", None, False),
     '{"country":null,"amount":5}': (False, None, 5.0, False),
     '{"country":"brazil","amount":100.5}': (False, "brazil", 100.5, False),

@@ -53,6 +53,22 @@ def test_table_regroup_fixture(spark):
     assert totals == {"chile": 0.0, "peru": 0.0, "uruguay": 0.0}
 
 
+def test_emptied_group_is_exactly_zero_after_large_amounts(spark):
+    rng = random.Random(5)
+    amounts = [rng.randrange(1, 10**12) / 100 for _ in range(400)]
+    deltas = [(0, k, 1, 1, "peru", a) for k, a in enumerate(amounts)]
+    deltas += [(0, 400 + k, 0, -1, "peru", a) for k, a in enumerate(rng.sample(amounts, len(amounts)))]
+    columns = "src_partition int, src_offset long, seq int, sign int, group string, amount double"
+    df = spark.createDataFrame(deltas, columns)
+    changelog = tables.retracting_sum_changelog(df, bucket_width=64).orderBy("src_offset").collect()
+    expected, total = [], 0
+    for *_, sign, _, amount in deltas:
+        total += sign * round(amount * 100)
+        expected.append(total / 100)
+    assert [r.total for r in changelog] == expected
+    assert tables.retracting_sum(df).first().total == 0.0
+
+
 def test_regroup_same_group_and_unseen_delete(spark):
     log = _log(spark, [("joe", _sales_json("brazil", 5.0)), ("joe", _sales_json("brazil", 7.0)), ("ann", None)])
     deltas = tables.regroup_deltas(tables.table_updates(decoded(log, SALES)), F.col("country"), F.col("amount"))

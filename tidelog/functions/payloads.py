@@ -10,6 +10,7 @@ rules instead:
   regular expression of the JSON grammar for objects of scalars);
 * only the declared fields may appear; a repeated field keeps its last value;
 * a missing field takes its default, an explicit `null` stays NULL;
+* a number beyond the range of doubles is bad, as it could not be written back;
 * each field has a kind: `text` (a JSON string), `number` (a JSON number or a
   quoted one), `integer` (a JSON integer) or `scalar text` (a string, or a
   number kept as its text).
@@ -107,6 +108,20 @@ def _string_text(token: Column) -> Column:
     ).otherwise(plain)
 
 
+def _member_names(keys: Column, v: Column) -> Column:
+    """Quoted member names with escapes resolved, so that `"\\u0061"` is the name `"a"`."""
+
+    def resolved(key: Column) -> Column:
+        return F.coalesce(F.concat(F.lit('"'), _string_text(key), F.lit('"')), key)
+
+    return F.when(v.contains("\\"), F.transform(keys, resolved)).otherwise(keys)
+
+
+def _finite(text: Column) -> Column:
+    """Whether the text is a JSON number within the range of doubles."""
+    return text.rlike(NUMBER_TEXT) & (F.abs(text.try_cast("double")) < F.lit(float("inf")))
+
+
 def _decode_field(token: Column, field: Field) -> tuple[Column, Column]:
     """(value, error) for one member token of the given field."""
     is_absent = token == F.lit("")
@@ -125,10 +140,11 @@ def _decode_field(token: Column, field: Field) -> tuple[Column, Column]:
         reason = f"{field.name} is not text or a number"
     elif field.kind == NUMBER:
         inner = _string_text(token)
-        quoted_ok = is_string & inner.rlike(NUMBER_TEXT)
-        value = F.when(is_number, token.cast("double")).when(quoted_ok, inner.cast("double"))
-        bad = ~(is_number | quoted_ok)
-        reason = f"{field.name} is not a number"
+        text = F.when(is_string, inner).otherwise(token)
+        ok = F.coalesce(_finite(text), F.lit(False))
+        value = F.when(ok, text.try_cast("double"))
+        bad = ~ok
+        reason = f"{field.name} is not a number of double range"
     elif field.kind == INTEGER:
         wide = token.try_cast("bigint")
         ok = token.rlike(JSON_INTEGER) & wide.isNotNull()
@@ -195,7 +211,7 @@ def _stages(v: Column) -> dict[str, Column]:
     return {
         "tomb": tomb,
         "valid": valid,
-        "keys": F.when(valid, F.regexp_extract_all(v, F.lit(_MEMBERS), 1)),
+        "keys": F.when(valid, _member_names(F.regexp_extract_all(v, F.lit(_MEMBERS), 1), v)),
         "tokens": F.when(valid, F.regexp_extract_all(v, F.lit(_MEMBERS), 2)),
     }
 

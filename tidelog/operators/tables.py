@@ -129,9 +129,20 @@ def snap_zero(total: Column) -> Column:
     return F.when(F.abs(total) < F.lit(ZERO_TOLERANCE), F.lit(0.0)).otherwise(total)
 
 
+def _signed_parts(amount: Column) -> tuple[Column, Column]:
+    """The signed amount as a decimal and the double that it leaves over, mostly 0.0.
+
+    Decimals add up exactly in any order, so a retraction cancels its addition
+    to the last digit.  Amounts too large or too fine for the decimal leave a rest.
+    """
+    exact = F.coalesce(amount.try_cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)"))
+    return F.col("sign") * exact, F.col("sign") * (amount - exact.cast("double"))
+
+
 def retracting_sum(deltas: DataFrame, group: str = "group", name: str = "total") -> DataFrame:
     """Current total per group from signed deltas; emptied groups stay at 0.0."""
-    total = F.sum(F.col("sign") * F.col("amount"))
+    exact, rest = _signed_parts(F.col("amount"))
+    total = F.sum(exact).cast("double") + F.sum(rest)
     return deltas.groupBy(group).agg(snap_zero(total).alias(name))
 
 
@@ -142,11 +153,12 @@ def retracting_sum_changelog(
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
     """The group's total after each delta, in delta order `(offset, partition, seq)`."""
+    exact, rest = _signed_parts(F.col("amount"))
     out = running_totals(
         deltas,
         [group],
         ["src_offset", "src_partition", "seq"],
-        {name: Measure((F.col("sign") * F.col("amount")).cast("double"))},
+        {"_exact": Measure(exact), "_rest": Measure(rest)},
         bucket_width=bucket_width,
     )
-    return out.withColumn(name, snap_zero(F.col(name)))
+    return out.withColumn(name, snap_zero(F.col("_exact").cast("double") + F.col("_rest"))).drop("_exact", "_rest")

@@ -234,7 +234,10 @@ def udf_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the log, each record once; re-running replaces the output."""
+    """Copy the log, each record once, to a fresh folder for each run.
+
+    To resume a stopped copy into the same folder, use the live copy job.
+    """
     run = new_run(spark, "copy_log")
     records = unique_records(load(spark, data_dir, NUMBER_LOG))
     return emit(spark, records, f"{run}/output")
