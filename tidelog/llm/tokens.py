@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 
+import numpy as np
 import tokenizers
 from tokenizers import Tokenizer
 
+#: Ids of this many new words are kept, and those of as many older ones: about 250 MB in all.
 MAX_CACHED_WORDS = 600_000
-#: A single space between two other characters: every byte-level pre-token starts or ends here.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: A single space or line feed between two other characters: no byte-level token spans this place.
+_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -19,55 +20,75 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Unsafe(Exception):
-    """A word with white space at an edge, which may belong to a neighbour's token."""
-
-
-class _Words(dict):
-    """Ids of words as little-endian unsigned 32-bit integers, filled on demand."""
-
-    def __init__(self, tokenizer: Tokenizer, lead: str):
-        self.pieces, self.model, self.lead = tokenizer.pre_tokenizer, tokenizer.model, lead
-
-    def encode(self, word: str) -> bytes:
-        pieces = self.pieces.pre_tokenize_str(self.lead + word)
-        ids = [token.id for piece, _ in pieces for token in self.model.tokenize(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Unsafe
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(word)
-        return ids
-
-
 class TextEncoder:
     """Encodes texts as the `tokenizers` library does, without special tokens.
 
     Only for byte-level BPE files without a normalizer.  Such a tokenizer never
-    joins characters across a single space between words, so each distinct
-    word is encoded once and the results are strung together.
+    joins characters across a single space or line feed between words.  So each
+    distinct word, with the character before it, is encoded once, and the
+    results are strung together.  A text's new words are encoded in one call.
     """
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        if tokenizer.normalizer is not None:
+        self.tokenizer = Tokenizer.from_file(path)
+        if self.tokenizer.normalizer is not None:
             raise ValueError(f"{path} normalises texts; words can't be encoded one by one")
-        self.first, self.rest = _Words(tokenizer, ""), _Words(tokenizer, " ")
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.line_feed = self._ids("\n")
+
+    def _ids(self, text: str) -> bytes:
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words that have no white space at their end and no line feed but at their start."""
+        after_space = [word for word in words if word[0] != "\n"]
+        after_line = [word for word in words if word[0] == "\n"]
+        # The line feeds show where each word's ids begin.
+        text = "".join(["\n " + word for word in after_space] + after_line + ["\n"])
+        data = self._ids(text)
+        size = len(self.line_feed)
+        begins = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == np.frombuffer(self.line_feed, "<u4"))).tolist()
+        for number, word in enumerate(after_space + after_line):
+            skipped = size if number < len(after_space) else 0
+            self.known[word] = data[begins[number] + skipped : begins[number + 1]]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        first, *rest = text.split(" ")
-        try:
-            return self.first[first] + b"".join(map(self.rest.__getitem__, rest))
-        except _Unsafe:
-            first, *rest = _CUT.split(text)
-            known = self.rest.get
-            return self.first.encode(first) + b"".join([known(word) or self.rest.encode(word) for word in rest])
+        if text[0].isspace():
+            first, *rest = _CUT.split(text, maxsplit=1)
+            return self._ids(first) + (self._after_words(rest[0]) if rest else b"")
+        return self._after_words("\n" + text)[len(self.line_feed) :]
+
+    def _after_words(self, text: str) -> bytes:
+        """Ids of a text that starts with one space or line feed, then a word, and may follow another word."""
+        # A word's key starts with a line feed if one comes before it; a space is left out.
+        words = text.replace("\n", " \n").split(" ")
+        del words[0]
+        if len(self.known) >= MAX_CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        new = set(words).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        new -= again
+        if any(not (bare := word.removeprefix("\n")) or bare[0].isspace() or bare[-1].isspace() for word in new):
+            return self._around_spaces(text)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _around_spaces(self, text: str) -> bytes:
+        """The same for a text with runs of white space, which are encoded with the words around them."""
+        pieces = [piece.removeprefix(" ") for piece in _CUT.split(text) if piece]
+        runs = {piece for piece in pieces if "\n" in piece[1:] or piece[-1].isspace()}
+        self._learn(set(pieces).difference(self.known, runs))
+        return b"".join(
+            [self._ids(piece if piece[0] == "\n" else " " + piece) if piece in runs else self.known[piece] for piece in pieces]
+        )
 
 
 def shared_encoder(path: str) -> TextEncoder:
