@@ -72,9 +72,9 @@ class TextEncoder:
         if len(self.known) >= MAX_CACHED_WORDS:
             self.known, self.older = {}, self.known
         new = set(words).difference(self.known)
-        again = new.intersection(self.older)
+        again = [word for word in new if word in self.older]
         self.known.update((word, self.older[word]) for word in again)
-        new -= again
+        new.difference_update(again)
         if any(not (bare := word.removeprefix("\n")) or bare[0].isspace() or bare[-1].isspace() for word in new):
             return self._around_spaces(text)
         if new:
