@@ -22,8 +22,8 @@ from tidelog.operators.tables import (
     table_snapshot,
     table_updates,
 )
-from tidelog.plans.common import emit, new_run
-from tidelog.plans.sales import quarantine_bad, sales
+from tidelog.plans.common import accepted, emit, new_run
+from tidelog.plans.sales import sales
 from tidelog.sources.sinks import write_log
 
 ACCOUNT_LOG = "account_sale_log"
@@ -34,7 +34,7 @@ MERGE_CUTOFF = datetime(2026, 11, 15, tzinfo=timezone.utc)
 
 def account_updates(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Table updates of the account log; bad payloads quarantined."""
-    return table_updates(quarantine_bad(sales(spark, data_dir, ACCOUNT_LOG), run))
+    return table_updates(accepted(sales(spark, data_dir, ACCOUNT_LOG), run))
 
 
 def account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

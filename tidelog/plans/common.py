@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.payloads import PayloadSchema, decode_payload_frame
-from tidelog.sources.logs import RECORD_LOG, read_log, table_path
+from tidelog.sources.logs import RECORD_LOG, read_log, table_path, unique_records
 from tidelog.sources.sinks import write_log
 from tidelog.workspace import run_folder
 
@@ -32,6 +32,17 @@ def emit(spark: SparkSession, df: DataFrame, folder: str, mode: str = "overwrite
     return spark.read.parquet(folder)
 
 
+def accepted(decoded_log: DataFrame, run: str) -> DataFrame:
+    """The rows without an error; the others are quarantined, each record once.
+
+    The log is stored in `run/decoded` first, so that payloads are decoded once
+    however often a job reads the rows.
+    """
+    stored = emit(decoded_log.sparkSession, decoded_log, f"{run}/decoded")
+    quarantine(unique_records(stored.where(F.col("error").isNotNull())), f"{run}/quarantine")
+    return stored.where(F.col("error").isNull())
+
+
 def new_run(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of `job`."""
     return run_folder(spark, job)

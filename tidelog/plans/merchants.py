@@ -15,7 +15,7 @@ from tidelog.functions.payloads import CLICK
 from tidelog.operators.aggregates import count_per_key, latest_per_key, running_count
 from tidelog.operators.transforms import branch
 from tidelog.operators.windows import tumbling_count
-from tidelog.plans.common import decoded, emit, load, new_run, quarantine
+from tidelog.plans.common import accepted, decoded, emit, load, new_run, quarantine
 from tidelog.sources.logs import unique_records
 from tidelog.sources.sinks import read_routes, write_log, write_routes
 
@@ -55,10 +55,8 @@ def route_clicks(decoded_clicks: DataFrame) -> DataFrame:
 
 
 def routed_clicks(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Routed clicks, each record once; bad payloads quarantined."""
-    all_clicks = clicks(spark, data_dir)
-    quarantine(unique_records(all_clicks.where(F.col("error").isNotNull())), f"{run}/quarantine")
-    return route_clicks(all_clicks)
+    """Routed clicks; bad payloads quarantined."""
+    return route_clicks(accepted(clicks(spark, data_dir), run))
 
 
 def order_clicks(routed: DataFrame) -> DataFrame:
@@ -140,10 +138,8 @@ def table_update_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant, order clicks and menu clicks counted side by side."""
     run = new_run(spark, "merchant_cogroup")
-    all_clicks = clicks(spark, data_dir)
-    quarantine(unique_records(all_clicks.where(F.col("error").isNotNull())), f"{run}/quarantine")
-    good = all_clicks.where(
-        F.col("error").isNull() & F.col("key").isNotNull() & F.col("place").isin("ORDER", "MENU")
+    good = accepted(clicks(spark, data_dir), run).where(
+        F.col("key").isNotNull() & F.col("place").isin("ORDER", "MENU")
     )
     records = unique_records(good.select("key", "place", *POSITION))
     return records.groupBy("key").agg(
@@ -156,6 +152,7 @@ def click_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click decoded; tombstones and bad rows marked."""
     run = new_run(spark, "click_decode")
     rows = unique_records(clicks(spark, data_dir)).select(*POSITION, "key", "tombstone", "place", "error")
+    rows = emit(spark, rows, f"{run}/decoded")
     quarantine(rows.where(F.col("error").isNotNull()), f"{run}/quarantine")
     return rows
 

@@ -13,7 +13,7 @@ from tidelog.functions.payloads import SALES, encode_payload
 from tidelog.operators.aggregates import count_per_key, latest_and_sum, running_count, running_sum
 from tidelog.operators.tables import compact_log, table_snapshot as snapshot_of, table_updates
 from tidelog.operators.transforms import branch
-from tidelog.plans.common import decoded, emit, load, new_run, quarantine
+from tidelog.plans.common import accepted, decoded, emit, load, new_run, quarantine
 from tidelog.sources.logs import unique_records
 from tidelog.sources.sinks import read_routes, write_log, write_routes
 
@@ -39,12 +39,6 @@ def sales(spark: SparkSession, data_dir: str, log: str = SALE_LOG) -> DataFrame:
     return decoded(load(spark, data_dir, log), SALES)
 
 
-def quarantine_bad(df: DataFrame, run: str) -> DataFrame:
-    """Write bad payloads to `run/quarantine`; return the other rows."""
-    quarantine(unique_records(df.where(F.col("error").isNotNull())), f"{run}/quarantine")
-    return df.where(F.col("error").isNull())
-
-
 def accepted_sales(df: DataFrame, run: str) -> DataFrame:
     """Sales that aggregate: non-NULL key, good payload, non-NULL amount.
 
@@ -53,21 +47,21 @@ def accepted_sales(df: DataFrame, run: str) -> DataFrame:
     df = df.where(F.col("key").isNotNull())
     no_amount = (F.col("error").isNull() & ~F.col("tombstone") & F.col("amount").isNull())
     flagged = df.withColumn("error", F.when(no_amount, F.lit("amount is null")).otherwise(F.col("error")))
-    good = quarantine_bad(flagged, run)
+    good = accepted(flagged, run)
     return good.where(~F.col("tombstone"))
 
 
 def sales_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale records per key, tombstones included."""
     run = new_run(spark, "sales_count")
-    good = quarantine_bad(sales(spark, data_dir), run).where(F.col("key").isNotNull())
+    good = accepted(sales(spark, data_dir), run).where(F.col("key").isNotNull())
     return count_per_key(unique_records(good.select("key", *POSITION)))
 
 
 def sales_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sale count per key for every counted record."""
     run = new_run(spark, "sales_count_changelog")
-    good = quarantine_bad(sales(spark, data_dir), run).where(F.col("key").isNotNull())
+    good = accepted(sales(spark, data_dir), run).where(F.col("key").isNotNull())
     return running_count(good.select("key", *POSITION)).select(*POSITION, "key", "count")
 
 
@@ -97,6 +91,7 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = unique_records(sales(spark, data_dir)).select(
         *POSITION, "key", "tombstone", "country", "amount", "error"
     )
+    rows = emit(spark, rows, f"{run}/decoded")
     quarantine(rows.where(F.col("error").isNotNull()), f"{run}/quarantine")
     return rows
 
@@ -113,7 +108,7 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every non-bad sale by its exact key to one output log per country."""
     run = new_run(spark, "branch_by_key")
-    good = quarantine_bad(sales(spark, data_dir), run)
+    good = accepted(sales(spark, data_dir), run)
     records = unique_records(good.select("key", "value", *POSITION))
     routed = branch(records, [(name, F.col("key") == F.lit(k)) for name, k in COUNTRY_ROUTES], UNKNOWN_ROUTE)
     write_routes(routed, f"{run}/routes")
@@ -123,7 +118,7 @@ def branch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest sale per key as an upsert table; tombstones delete."""
     run = new_run(spark, "table_snapshot")
-    updates = table_updates(quarantine_bad(sales(spark, data_dir), run))
+    updates = table_updates(accepted(sales(spark, data_dir), run))
     compacted = snapshot_of(updates, ["country", "amount"], keep_deleted=True)
     write_log(compacted, f"{run}/table")
     present = spark.read.parquet(f"{run}/table").where(~F.col("tombstone"))
@@ -133,7 +128,7 @@ def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of the sales table, deletes included."""
     run = new_run(spark, "table_changelog")
-    updates = unique_records(table_updates(quarantine_bad(sales(spark, data_dir), run)))
+    updates = unique_records(table_updates(accepted(sales(spark, data_dir), run)))
     return updates.select(
         *POSITION,
         "key",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.payloads import TEMPERATURE, encode_payload
-from tidelog.plans.common import decoded, load, new_run, quarantine
+from tidelog.plans.common import decoded, emit, load, new_run, quarantine
 from tidelog.sources.logs import unique_records
 from tidelog.sources.sinks import write_log
 
@@ -31,6 +31,7 @@ def temperature_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = unique_records(readings(spark, data_dir)).select(
         *POSITION, "key", "station", "temperature", "timestamp", "error"
     )
+    rows = emit(spark, rows, f"{run}/decoded")
     quarantine(rows.where(F.col("error").isNotNull()), f"{run}/quarantine")
     return rows
 
@@ -46,7 +47,7 @@ def alarm_readings(decoded_readings: DataFrame) -> DataFrame:
 def temperature_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings strictly above 25 degrees, written as JSON to the alarm log."""
     run = new_run(spark, "temperature_alarm")
-    all_rows = readings(spark, data_dir)
+    all_rows = emit(spark, readings(spark, data_dir), f"{run}/decoded")
     hot = alarm_readings(all_rows)
     bad = all_rows.where(F.col("error").isNotNull()).unionByName(hot.where(F.col("error").isNotNull()))
     quarantine(unique_records(bad), f"{run}/quarantine")
