@@ -185,3 +185,10 @@ def test_peek_and_foreach_side_output(spark, scratch):
     printed = f"{scratch}/printed"
     transforms.for_each(log, transforms.append_lines_to(printed))
     assert spark.read.parquet(printed).count() == 3
+
+
+def test_side_output_has_one_file_per_task(spark, scratch):
+    log = spark.range(25_000).repartition(1).select(F.lit("k").alias("key"), F.col("id").cast("string").alias("value"))
+    transforms.for_each(log, transforms.append_lines_to(f"{scratch}/lines"))
+    assert len(spark.read.parquet(f"{scratch}/lines").inputFiles()) == 1
+    assert spark.read.parquet(f"{scratch}/lines").distinct().count() == 25_000

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +83,11 @@ def branch(
     return tagged if default is not None else tagged.where(F.col(route_col).isNotNull())
 
 
-def peek(df: DataFrame, action: Callable[[pa.RecordBatch], None]) -> DataFrame:
+#: Opened once per task; gives the function that sees each Arrow batch of the task.
+SideAction = Callable[[], AbstractContextManager[Callable[[pa.RecordBatch], None]]]
+
+
+def peek(df: DataFrame, action: SideAction) -> DataFrame:
     """Pass records through unchanged while `action` sees every Arrow batch.
 
     The action runs on executors and may run again when a task is retried,
@@ -88,22 +95,18 @@ def peek(df: DataFrame, action: Callable[[pa.RecordBatch], None]) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            action(batch)
-            yield batch
+        with action() as see:
+            for batch in batches:
+                see(batch)
+                yield batch
 
     return df.mapInArrow(run, df.schema)
 
 
-def for_each(df: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
+def for_each(df: DataFrame, action: SideAction) -> None:
     """Terminal action: run `action` on every Arrow batch of the records."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            action(batch)
-        return iter(())
-
-    df.mapInArrow(run, df.schema).write.format("noop").mode("overwrite").save()
+    seen = peek(df, action)
+    seen.write.format("noop").mode("overwrite").save()
 
 
 def _text(arr: pa.Array) -> pa.Array:
@@ -117,27 +120,32 @@ def record_lines(batch: pa.RecordBatch, key: str = "key", value: str = "value")
     return pc.binary_join_element_wise("key=", k, ", value=", v, "")
 
 
-def append_lines_to(folder: str, lines_of: Callable[[pa.RecordBatch], pa.Array] = record_lines):
-    """An action that writes the lines of each batch to a new file in `folder`.
+def append_lines_to(folder: str, lines_of: Callable[[pa.RecordBatch], pa.Array] = record_lines) -> SideAction:
+    """An action that writes the lines of each task to a new file in `folder`.
 
     Lines go to Parquet files with one `line` column, so line breaks inside a
-    value survive.  Each call writes its own uniquely named file, so concurrent tasks and
-    retries never clash; a retry adds lines again (at-least-once).  The folder
-    may be local or any file system that pyarrow can open by URI.
+    value survive.  Each task writes its own uniquely named file, so concurrent
+    tasks and retries never clash; a retry adds lines again (at-least-once).
+    The folder may be local or any file system that pyarrow can open by URI.
     """
 
-    def action(batch: pa.RecordBatch) -> None:
-        if batch.num_rows == 0:
-            return
-        from pyarrow import fs
-
-        filesystem, base = fs.FileSystem.from_uri(
-            folder if "://" in folder else "file://" + folder.removeprefix("file:")
-        )
-        import pyarrow.parquet as pq
-
-        filesystem.create_dir(base, recursive=True)
-        table = pa.table({"line": lines_of(batch)})
-        pq.write_table(table, f"{base}/lines-{uuid.uuid4().hex}.parquet", filesystem=filesystem)
+    @contextmanager
+    def action() -> Iterator[Callable[[pa.RecordBatch], None]]:
+        schema = pa.schema([("line", pa.string())])
+        with ExitStack() as opened:
+            writers = []
+
+            def see(batch: pa.RecordBatch) -> None:
+                if batch.num_rows == 0:
+                    return
+                if not writers:  # tasks without rows leave no file
+                    uri = folder if "://" in folder else "file://" + folder.removeprefix("file:")
+                    filesystem, base = fs.FileSystem.from_uri(uri)
+                    filesystem.create_dir(base, recursive=True)
+                    path = f"{base}/lines-{uuid.uuid4().hex}.parquet"
+                    writers.append(opened.enter_context(pq.ParquetWriter(path, schema, filesystem=filesystem)))
+                writers[0].write_table(pa.table([lines_of(batch).cast(pa.string())], schema=schema))
+
+            yield see
 
     return action
