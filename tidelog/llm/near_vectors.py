@@ -2,8 +2,10 @@
 
 Each vector is described by its nearest reference points (pivots).  Similar
 vectors have most of these in common.  An inverted list per label and pivot
-holds the vectors near it; pairs that share enough pivots and are similar
-enough are links.  Equal vectors are indexed once.
+holds the vectors near it; pairs that share a list and are similar enough are
+links.  Pivots lie far apart, so that a large group of near copies has one of
+them in common instead of many that its members rank by chance.  Equal vectors
+are indexed once.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from tidelog.llm.list_blocks import paired_blocks
 from tidelog.workspace import run_folder
 
 MIN_COSINE = 0.93
-NEAREST = 8
-SHARED = 3
+NEAREST = 6
 #: As many pivots as the square root of the vectors, within these bounds, so that lists grow slowly.
 MIN_PIVOTS, MAX_PIVOTS = 64, 4096
+#: Pivots are chosen among so many times as many vectors, and none is as close to another as PIVOT_COSINE.
+CANDIDATES = 4
+PIVOT_COSINE = 0.9
 LIST_BLOCK = 1024
 
 
@@ -47,11 +51,20 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _matrix(units: pd.Series) -> np.ndarray:
+def _matrix(units: pd.Series | list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
 
 
-def compare_list(rows: pd.DataFrame, min_cosine: float, shared: int) -> pd.DataFrame:
+def spread_pivots(units: np.ndarray, wanted: int) -> np.ndarray:
+    """Up to `wanted` of `units`, each the one farthest from those before it."""
+    chosen, closest = [0], units @ units[0]
+    while len(chosen) < wanted and closest.min() < PIVOT_COSINE:
+        chosen.append(int(closest.argmin()))
+        np.maximum(closest, units @ units[chosen[-1]], out=closest)
+    return units[chosen]
+
+
+def compare_list(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links of one block of an inverted list: per vector its links found here and the least id it is joined to.
 
     A pair that shares several pivots stands in several lists and counts only in that of the least shared pivot.
@@ -67,8 +80,7 @@ def compare_list(rows: pd.DataFrame, min_cosine: float, shared: int) -> pd.DataF
         at, other = at[at < other], other[at < other]
     common = near[at][:, :, None] == near[other][:, None, :]
     least = np.where(common.any(axis=2), near[at], np.iinfo(np.int32).max).min(axis=1) if len(at) else at
-    good = (common.sum(axis=(1, 2)) >= shared) & (least == pivot)
-    at, other = at[good], other[good]
+    at, other = at[least == pivot], other[least == pivot]
     copies = rows["copies"].to_numpy()
     links = np.bincount(at, copies[other], len(rows)) + np.bincount(other, copies[at], len(rows))
     group, before = np.arange(len(rows)), None
@@ -101,31 +113,29 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     )
 
     wanted = min(MAX_PIVOTS, max(MIN_PIVOTS, math.isqrt(units.count())))
-    rows = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("unit").collect()
-    pivots: dict[int, list[np.ndarray]] = {}
+    rows = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CANDIDATES * wanted).select("unit").collect()
+    candidates: dict[int, list[bytes]] = {}
     for (unit,) in rows:
-        pivots.setdefault(len(unit), []).append(np.frombuffer(unit, np.float64))
+        candidates.setdefault(len(unit), []).append(unit)
+    pivots = {size: spread_pivots(_matrix(found), math.ceil(len(found) / CANDIDATES)) for size, found in candidates.items()}
 
     def nearest(unit: pd.Series) -> pd.Series:
         """The nearest pivots of each vector in ascending order; of other lengths than all pivots: one shared list."""
         found = pd.Series([[0]] * len(unit), index=unit.index, dtype=object)
         for size, places in unit.groupby(unit.map(len)).groups.items():
             if size in pivots:
-                close = _matrix(unit[places]) @ np.stack(pivots[size]).T
+                close = _matrix(unit[places]) @ pivots[size].T
                 top = np.argsort(-close, axis=1, kind="stable")[:, :NEAREST]
                 found[places] = pd.Series(list(np.sort(top, axis=1).astype(np.int32)), index=places)
         return found
 
-    # Pairs with SHARED pivots in common meet in a list even if the last SHARED - 1 of each aren't listed.
-    described = classes.withColumn("near", F.pandas_udf(nearest, "array<int>")("unit"))
-    needed = F.least(F.lit(SHARED), F.size("near"))
-    described.withColumn("listed", F.slice("near", F.lit(1), F.size("near") - needed + 1)).write.parquet(f"{folder}/index")
-    index = spark.read.parquet(f"{folder}/index").withColumn("pivot", F.explode("listed")).drop("listed", "same")
+    classes.withColumn("near", F.pandas_udf(nearest, "array<int>")("unit")).write.parquet(f"{folder}/index")
+    index = spark.read.parquet(f"{folder}/index").withColumn("pivot", F.explode("near")).drop("same")
     key = ["label", "size", "pivot"]
     placed = paired_blocks(index, key, LIST_BLOCK)
 
     def links_of(rows: pd.DataFrame) -> pd.DataFrame:
-        return compare_list(rows, min_cosine, min(SHARED, len(rows["near"].iloc[0])))
+        return compare_list(rows, min_cosine)
 
     placed.select(*key, "low", "high", "block", "id", "copies", "unit", "near").groupBy(*key, "low", "high").applyInPandas(
         links_of, "id long, links long, joined long"
