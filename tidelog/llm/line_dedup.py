@@ -1,21 +1,21 @@
 """Remove passages that an earlier document already holds, line by line.
 
-Each line that several documents share points to the earliest of them.  A
-document is aligned with each document that its lines point to, by patience
-diff: lines that are unique in both documents and in the same order anchor the
-alignment, which then grows over the equal lines around them.  Aligned blocks
-of enough words are deleted from the later document.  As a line has only one
-earliest holder, even a line in a third of all documents gives each of them
-just one partner.
+A passage is a run of consecutive lines with enough words.  From each line on,
+and up to each line, the shortest such run gets a hash.  Any longer passage
+that two documents share is made up of runs that both hold, so a line belongs
+to a repeated passage exactly if one of its runs also stands in an earlier
+document.  No two documents are compared, and where a passage stands, how
+often, and in which order with others makes no difference.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,99 +23,64 @@ from pyspark.sql import types as T
 from tidelog.workspace import run_folder
 
 MIN_BLOCK_WORDS = 25
+#: Runs are hashed as polynomials of their lines' hashes, so that a run of any length takes one step.
+_PRIME = (1 << 127) - 1
+_BASE = 0x5851F42D4C957F2D14057B7EF767814F
 
 
-def _anchors(left: list[int], right: list[int], a: int, b: int, c: int, d: int) -> list[tuple[int, int]]:
-    """Longest series, rising on both sides, of values that stand once in left[a:b] and once in right[c:d]."""
-    ours, theirs = Counter(left[a:b]), Counter(right[c:d])
-    place = {value: k for k, value in enumerate(right[c:d], c) if theirs[value] == 1}
-    pairs = [(k, place[left[k]]) for k in range(a, b) if ours[left[k]] == 1 and left[k] in place]
-    tails: list[int] = []
-    ends: list[int] = []
-    before = [-1] * len(pairs)
-    for number, (_, other) in enumerate(pairs):
-        length = bisect_left(tails, other)
-        before[number] = ends[length - 1] if length else -1
-        tails[length : length + 1] = [other]
-        ends[length : length + 1] = [number]
-    series, at = [], ends[-1] if ends else -1
-    while at >= 0:
-        series.append(pairs[at])
-        at = before[at]
-    return series[::-1]
-
-
-def patience_matches(left: list[int], right: list[int]) -> list[tuple[int, int]]:
-    """Positions of equal lines that patience diff aligns, in rising order."""
-    matches, todo = [], [(0, len(left), 0, len(right))]
-    while todo:
-        a, b, c, d = todo.pop()
-        while a < b and c < d and left[a] == right[c]:
-            matches.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and left[b - 1] == right[d - 1]:
-            b, d = b - 1, d - 1
-            matches.append((b, d))
-        anchors = _anchors(left, right, a, b, c, d) if a < b and c < d else []
-        matches += anchors
-        edges = [(a - 1, c - 1), *anchors, (b, d)]
-        if anchors:
-            todo += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:], strict=False)]
-    return sorted(matches)
-
-
-def common_lines(left: list[int], right: list[int], words: list[int], min_words: int) -> list[int]:
-    """Lines of `left` in aligned blocks with at least `min_words` words; `words` counts those of each line."""
-    shared = set(left) & set(right)
-    if sum(count for line, count in zip(left, words, strict=True) if line in shared) < min_words:
+@lru_cache(maxsize=4096)
+def _power(exponent: int) -> int:
+    return pow(_BASE, exponent, _PRIME)
+
+
+def shortest_runs(text: str, min_words: int) -> list[tuple[bytes, int, int]]:
+    """Hash, first line and end (exclusive) of the shortest runs with `min_words` words from and up to each line."""
+    lines = [line.strip(" ") for line in text.split("\n")]
+    words = np.cumsum([0, *(sum(map(bool, line.split(" "))) for line in lines)])
+    if words[-1] < min_words:
         return []
-    found: list[int] = []
-    block: list[int] = []
-    last = (-2, -2)
-    for match in [*patience_matches(left, right), (-1, -1)]:
-        if match != (last[0] + 1, last[1] + 1):
-            if sum(words[k] for k in block) >= min_words:
-                found += block
-            block = []
-        block.append(match[0])
-        last = match
-    return found
-
-
-def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """Line numbers (from 0) to delete from each of `docs` (doc_id, text); documents that keep all lines are left out."""
+    ends = np.searchsorted(words, words[:-1] + min_words).tolist()
+    starts = (np.searchsorted(words, words[1:] - min_words, side="right") - 1).tolist()
+    runs = {(first, end) for first, end in enumerate(ends) if end <= len(lines)}
+    runs |= {(first, end) for end, first in enumerate(starts, 1) if first >= 0}
+    sums = [0]
+    for line in lines:
+        sums.append((sums[-1] * _BASE + xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass"))) % _PRIME)
+    return [
+        (((sums[end] - sums[first] * _power(end - first)) % _PRIME).to_bytes(16, "big"), first, end)
+        for first, end in sorted(runs)
+    ]
+
+
+def repeated_runs(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+    """Runs of lines to delete from `docs` (doc_id, text): id, digest of the text, and runs (first, end).
+
+    Documents that keep all lines are left out.
+    """
     spark = docs.sparkSession
     folder = run_folder(spark, "line_dedup")
-    lines = F.transform(F.split("text", "\n"), F.trim)
-    sketches = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("id"), lines.alias("lines")
-    )
-    sketches.select(
-        "id",
-        F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform("lines", lambda line: F.when(line == "", 0).otherwise(F.size(F.split(line, " +")))).alias("words"),
-    ).write.parquet(f"{folder}/lines")
-    documents = spark.read.parquet(f"{folder}/lines")
-    line = F.explode(F.arrays_zip("hashes", "words")).alias("line")
-    each = documents.select("id", line).where("line.words > 0").select("id", F.col("line.hashes").alias("hash"))
-    shared = each.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = each.join(shared.select("hash", "first"), "hash").where("id > first").select("id", "first").distinct()
-    once = documents.dropDuplicates(["id"])
-    aligned = pairs.join(once, "id").join(
-        once.select(F.col("id").alias("first"), F.col("hashes").alias("others")), "first"
-    )
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("hashes", "others", "words")]
-            found = [common_lines(left, right, words, min_block_words) for left, right, words in zip(*columns, strict=True)]
-            rows = pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(found, pa.list_(pa.int32()))], names=["id", "repeated"]
+            found = [shortest_runs(text.as_py(), min_block_words) for text in batch.column("text")]
+            owner = pa.array(np.repeat(np.arange(len(found)), np.array([len(runs) for runs in found], int)))
+            run, first, end = zip(*(run for runs in found for run in runs), strict=True) if len(owner) else ([], [], [])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(run, pa.binary()), batch.column("id").take(owner), batch.column("digest").take(owner)]
+                + [pa.array(first, pa.int32()), pa.array(end, pa.int32())],
+                names=["run", "id", "digest", "first", "end"],
             )
-            yield rows.filter(pa.array([bool(lines) for lines in found], pa.bool_()))
 
-    found = aligned.select("id", "hashes", "others", "words").mapInArrow(align, "id long, repeated array<int>")
-    return found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated"))
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"), "text"
+    )
+    texts.mapInArrow(find, "run binary, id long, digest long, first int, end int").write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    holders = runs.groupBy("run").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+    # Stored, so that the join below can split a run that very many documents hold.
+    holders.where("earliest < latest").select("run", "earliest").write.parquet(f"{folder}/shared")
+    repeated = runs.join(spark.read.parquet(f"{folder}/shared"), "run").where("id > earliest")
+    return repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("first", "end")).alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
@@ -127,18 +92,19 @@ def remove_repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORD
     `min_block_words`, rows without doc_id or text, and repetitions within one
     document stay as they are.  Rows of one doc_id are taken for one document.
     """
-    removed = repeated_lines(docs, min_block_words).select(
-        F.col("id").alias("_removed_id"), F.col("repeated").alias("_removed_lines")
+    removed = repeated_runs(docs, min_block_words).select(
+        F.col("id").alias("_removed_id"), F.col("digest").alias("_digest"), F.col("runs").alias("_removed_runs")
     )
-    joined = docs.join(removed, docs["doc_id"] == F.col("_removed_id"), "left")
+    same = (docs["doc_id"] == F.col("_removed_id")) & (F.xxhash64(docs["text"]) == F.col("_digest"))
+    joined = docs.join(removed, same, "left")
     place = docs.columns.index("text")
     names = [name for name in docs.columns if name != "n_removed_lines"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, lines in zip(batch.column(place), batch.column("_removed_lines").to_pylist(), strict=True):
-                text, gone = text.as_py(), set(lines or ())
+            for text, runs in zip(batch.column(place), batch.column("_removed_runs").to_pylist(), strict=True):
+                text, gone = text.as_py(), {k for run in runs or () for k in range(run["first"], run["end"])}
                 if gone:
                     text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
                 texts.append(text)
@@ -147,4 +113,4 @@ def remove_repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORD
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*names, "n_removed_lines"])
 
     fields = [docs.schema[name] for name in names] + [T.StructField("n_removed_lines", T.LongType())]
-    return joined.select(*(docs[name] for name in docs.columns), "_removed_lines").mapInArrow(cut, T.StructType(fields))
+    return joined.select(*(docs[name] for name in docs.columns), "_removed_runs").mapInArrow(cut, T.StructType(fields))
