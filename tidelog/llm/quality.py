@@ -3,8 +3,8 @@
 Every text gets two histograms: its characters by class and its most common
 function words.  The mean histograms of each language, over the whole corpus,
 are the references.  A text is rejected when its Jensen-Shannon distances to
-the nearest references, averaged over both histograms, are too large.  Texts too short for a stable histogram
-pass this test.  Simple counts (length, repeated three-word windows) reject
+the nearest references, averaged over both histograms, are too large.  Texts too short for a stable histogram,
+and those in a language without a reference, pass this test.  Simple counts (length, repeated three-word windows) reject
 further texts before.
 """
 
@@ -15,20 +15,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.words import SPACE, blocks, hash_words, mix
 from tidelog.workspace import run_folder
 
-#: The commonest function words of the languages that references are made for.
+#: The commonest function words of some languages; those of others are taken from the corpus.
 COMMON_WORDS = {
     "en": "the of and to in a is that it for on with as was he be at by this from or are".split(),
     "fr": "le la les de des du et un une en que qui est pour dans sur pas par au avec".split(),
     "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als".split(),
     "es": "el la los las de del que y en un una por con no su para es al se lo".split(),
 }
-_WORDS = sorted({word for words in COMMON_WORDS.values() for word in words})
+COMMON_WORDS_PER_LANGUAGE = 20
+#: Long enough texts that a language needs for common words and a reference from the corpus.
+MIN_REFERENCE_TEXTS = 30
 _SYMBOLS = b"#*$%&|<>"
 CHAR_CLASSES = ("lower", "upper", "digit", "symbol", "punctuation", "beyond_ascii")
 _SPACE_CLASS, _CONTINUATION = 6, 7
@@ -61,13 +63,32 @@ def _repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts and histograms of each text of Arrow batches (doc_id, text, lang)."""
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """Common words of each language of `docs` (text, lang) that can have a reference."""
+    lang = F.col("lang").cast("string")
+    others = docs.select(lang.alias("lang"), "text").where(~F.col("lang").isin(list(COMMON_WORDS)))
+    frequent = others.groupBy("lang").count().where(F.col("count") >= MIN_REFERENCE_TEXTS)
+    names = [row.lang for row in frequent.collect()]
+    if not names:
+        return COMMON_WORDS
+    words = F.filter(F.split(F.lower("text"), r"[ \t\n\x0B\f\r]+"), lambda word: word != "")
+    texts = others.where(F.col("lang").isin(names)).select("lang", words.alias("words"))
+    texts = texts.where(F.size("words") >= MIN_WORDS_FOR_HISTOGRAMS)
+    counts = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    found: dict[str, list[str]] = {}
+    for row in counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS_PER_LANGUAGE).collect():
+        found.setdefault(row.lang, []).append(row.word)
+    return COMMON_WORDS | found
+
+
+def text_features(batches: Iterator[pa.RecordBatch], words: list[str]) -> Iterator[pa.RecordBatch]:
+    """Counts and histograms, with a class for each of `words`, of each text of Arrow batches (doc_id, text, lang)."""
     classes = _class_table()
     # Each common word counts as written here or with a capital first letter.
-    common = hash_words([" ".join([*_WORDS, *map(str.capitalize, _WORDS)])]).hashes
+    common = hash_words([" ".join([*words, *map(str.capitalize, words)])]).hashes
     order = np.argsort(common)
-    common, order, bins = common[order], order % len(_WORDS), len(_WORDS) + 1
+    common, order, bins = common[order], order % len(words), len(words) + 1
     for batch in batches:
         texts = batch.column("text").to_pylist()
         for first, run in blocks(texts):
@@ -104,9 +125,22 @@ def text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _shares(counts: str, size: int) -> list:
-    total = F.aggregate(F.col(counts), F.lit(0).cast("long"), lambda a, b: a + b)
-    return [F.avg(F.when(total > 0, F.col(counts)[k] / total)).alias(f"{counts}_{k}") for k in range(size)]
+def _share_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of texts and sum of their character and word shares, for each language of these batches."""
+    texts: dict[str, int] = {}
+    sums: dict[str, np.ndarray] = {}
+    for batch in batches:
+        langs = np.array(batch.column("lang").to_pylist(), object)
+        counts = [batch.column(name).flatten().to_numpy().reshape(len(langs), -1) for name in ("char_counts", "word_counts")]
+        shares = np.hstack([count / np.maximum(count.sum(axis=1, keepdims=True), 1) for count in counts])
+        for lang in set(langs):
+            texts[lang] = texts.get(lang, 0) + int((langs == lang).sum())
+            sums[lang] = sums.get(lang, 0) + shares[langs == lang].sum(axis=0)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(texts), pa.string()), pa.array(list(texts.values()), pa.int64())]
+        + [pa.array(list(sums.values()), pa.list_(pa.float64()))],
+        names=["lang", "texts", "sums"],
+    )
 
 
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -120,19 +154,20 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(total[:, 0] > 0, np.sqrt(np.clip((left + right) / 2, 0, 1)), 0.0)
 
 
-def language_references(features: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Mean character and word distributions of each language that has common words here.
+def language_references(features: DataFrame, languages: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Mean character and word distributions of those of `languages` that have enough texts.
 
-    Only texts long enough for a stable histogram count.  One row per language reaches the driver.
+    Only texts long enough for a stable histogram count.  One row per language and class reaches the driver.
     """
-    rows = (
-        features.where(F.col("lang").isin(list(COMMON_WORDS)) & (F.col("n_words") >= MIN_WORDS_FOR_HISTOGRAMS))
-        .groupBy("lang")
-        .agg(*_shares("char_counts", len(CHAR_CLASSES)), *_shares("word_counts", len(_WORDS) + 1))
-        .collect()
-    )
-    cut = 1 + len(CHAR_CLASSES)
-    return [(np.array(row[1:cut], float), np.array(row[cut:], float)) for row in sorted(rows)]
+    long = features.where(F.col("lang").isin(languages) & (F.col("n_words") >= MIN_WORDS_FOR_HISTOGRAMS))
+    sums = long.select("lang", "char_counts", "word_counts").mapInArrow(_share_sums, "lang string, texts long, sums array<double>")
+    places = sums.select("lang", "texts", F.posexplode("sums").alias("place", "sum")).groupBy("lang", "place")
+    means: dict[str, list[float]] = {}
+    for row in sorted(places.agg(F.sum("texts").alias("texts"), F.sum("sum").alias("sum")).collect()):
+        if row.lang in COMMON_WORDS or row.texts >= MIN_REFERENCE_TEXTS:
+            means.setdefault(row.lang, []).append(row.sum / row.texts)
+    cut = len(CHAR_CLASSES)
+    return {lang: (np.array(mean[:cut]), np.array(mean[cut:])) for lang, mean in means.items()}
 
 
 def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -140,16 +175,19 @@ def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
 
     Returns one row per input row: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, kept, char_distance and
-    word_distance.  Null and empty texts have no words and fail.  A text's
-    `lang` only feeds the references; the text is held against all of them, so
-    null or wrong values do no harm.  With no usable reference (an empty or
-    tiny corpus) the counts alone decide.  Other columns are ignored, and
+    word_distance.  Null and empty texts have no words and fail.  A text
+    is held against the references of all languages, so a wrong `lang` does no
+    harm.  If its own `lang` is null or has too few texts for a reference, the
+    counts alone decide.  Other columns are ignored, and
     repeated rows are judged alike.
     """
     folder = run_folder(docs.sparkSession, "quality_rules")
-    docs.select("doc_id", "text", "lang").mapInArrow(text_features, _FEATURES).write.parquet(folder)
+    common = common_words(docs)
+    words = sorted({word for found in common.values() for word in found})
+    docs.select("doc_id", "text", "lang").mapInArrow(lambda batches: text_features(batches, words), _FEATURES).write.parquet(folder)
     features = docs.sparkSession.read.parquet(folder)
-    references = language_references(features)
+    by_language = language_references(features, list(common))
+    references = list(by_language.values())
 
     def distances(char_counts: pd.Series, word_counts: pd.Series) -> pd.DataFrame:
         if not references or char_counts.empty:
@@ -166,7 +204,8 @@ def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    strange = (F.col("n_words") >= MIN_WORDS_FOR_HISTOGRAMS) & (
+    known = F.coalesce(F.col("lang").isin(list(by_language)), F.lit(False))
+    strange = known & (F.col("n_words") >= MIN_WORDS_FOR_HISTOGRAMS) & (
         (F.col("distance.chars") + F.col("distance.words")) / 2 > max_distance
     )
     return features.withColumn("distance", measure("char_counts", "word_counts")).select(
