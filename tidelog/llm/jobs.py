@@ -10,17 +10,20 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import (
     chunked_bpe,
     line_dedup,
+    manifest,
     near_text,
     near_vectors,
     packing,
     quality,
+    quality_model,
     secret_scan,
+    spelling,
     token_shards,
     toxicity,
     warc,
@@ -112,3 +115,34 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return packing.pack_documents(_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, each with the more frequent word that it is a variant of."""
+    return spelling.spelling_variants(_table(spark, folder, "documents"))
+
+
+def _checksum(column: Column) -> Column:
+    """CRC-32 of the decimal text of an id."""
+    return F.crc32(column.cast("string").cast("binary"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents, learned from the labelled ones outside a held-out fifth."""
+    held_out = F.coalesce(_checksum(F.col("doc_id")) % 5 == 0, F.lit(False))
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    examples = documents.select("doc_id", "text").join(quality_model.choose_examples(labels.where(~held_out)), "doc_id")
+    scores = quality_model.score_quality(documents, quality_model.train(examples))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes and proofs of all documents; one of seven is held against its proof with another length than it had."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.coalesce(_checksum(F.col("doc_id")) % 7 == 0, F.lit(False))
+    length = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    now = manifest.row_digest([length if name == "n_chars" else F.col(name) for name in columns])
+    proofs = manifest.dataset_manifest(_table(spark, folder, "documents"), columns, "lang", "doc_id", {"now": now})
+    return manifest.verify(proofs, F.col("now")).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"
+    )

@@ -11,7 +11,6 @@ often, and in which order with others makes no difference.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +27,6 @@ _PRIME = (1 << 127) - 1
 _BASE = 0x5851F42D4C957F2D14057B7EF767814F
 
 
-@lru_cache(maxsize=4096)
-def _power(exponent: int) -> int:
-    return pow(_BASE, exponent, _PRIME)
-
-
 def shortest_runs(text: str, min_words: int) -> list[tuple[bytes, int, int]]:
     """Hash, first line and end (exclusive) of the shortest runs with `min_words` words from and up to each line."""
     lines = [line.strip(" ") for line in text.split("\n")]
@@ -43,11 +37,14 @@ def shortest_runs(text: str, min_words: int) -> list[tuple[bytes, int, int]]:
     starts = (np.searchsorted(words, words[1:] - min_words, side="right") - 1).tolist()
     runs = {(first, end) for first, end in enumerate(ends) if end <= len(lines)}
     runs |= {(first, end) for end, first in enumerate(starts, 1) if first >= 0}
+    powers = [1]
+    for _ in range(max((end - first for first, end in runs), default=0)):
+        powers.append(powers[-1] * _BASE % _PRIME)
     sums = [0]
     for line in lines:
         sums.append((sums[-1] * _BASE + xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass"))) % _PRIME)
     return [
-        (((sums[end] - sums[first] * _power(end - first)) % _PRIME).to_bytes(16, "big"), first, end)
+        (((sums[end] - sums[first] * powers[end - first]) % _PRIME).to_bytes(16, "big"), first, end)
         for first, end in sorted(runs)
     ]
 

@@ -97,11 +97,14 @@ def train(examples: DataFrame, toxic_share: float = 0.5) -> np.ndarray:
     """Fit to `examples` (text, toxic), a bounded sample, in one task; only the weights reach the driver."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
         weights = fit(rows["text"].fillna("").tolist(), rows["toxic"].to_numpy() == 1, toxic_share)
         yield pd.DataFrame({"weights": [weights.astype("<f4").tobytes()]})
 
-    rows = examples.select("text", F.col("toxic").cast("int")).coalesce(1).mapInPandas(learn, "weights binary").collect()
+    rows = examples.select("text", F.col("toxic").cast("int")).repartition(1).mapInPandas(learn, "weights binary").collect()
     return np.frombuffer(rows[0][0], "<f4") if rows else fit([], np.zeros(0, bool)).astype("<f4")
 
 
