@@ -64,3 +64,9 @@ def wrapped_sum_int32(x: Column | str) -> Column:
     hi = F.sum(F.shiftright(v, 16).bitwiseAND(F.lit(0xFFFF)))
     low32 = F.pmod(F.pmod(hi, F.lit(65536)) * F.lit(65536) + F.pmod(lo, F.lit(TWO_32)), F.lit(TWO_32))
     return wrap_int32(low32)
+
+
+def wrap_int64(x: Column | str) -> Column:
+    """Reduce a decimal without fraction into the signed 64-bit range, two's complement."""
+    half = F.lit(str(2**63)).cast("decimal(20,0)")
+    return (F.pmod(_col(x) + half, half * F.lit(2)) - half).cast("bigint")

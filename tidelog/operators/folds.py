@@ -19,9 +19,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidelog.operators.running import DEFAULT_BUCKET_WIDTH
 from tidelog.sources.logs import RECORD_ORDER
@@ -143,3 +145,49 @@ def invertible_fold(
         merge=merge,
         bucket_width=bucket_width,
     )
+
+
+def resumed_fold(
+    values: DataFrame,
+    saved: DataFrame,
+    zero: Callable[[], object],
+    step: Callable[[object, object], object],
+    acc_type: T.DataType,
+    value: str,
+) -> DataFrame:
+    """Go on with saved folds: one row per key and bucket with the accumulator at the bucket's end.
+
+    `values` has key, bucket, the record order and `value`; `saved` has key and
+    `acc`, with which a key's fold starts instead of `zero()`.
+    """
+    schema = T.StructType(
+        [T.StructField("key", T.StringType()), T.StructField("bucket", T.LongType()), T.StructField("acc", acc_type)]
+    )
+    rows = values.select("key", "bucket", *RECORD_ORDER, F.col(value).alias("value"), F.lit(None).cast(acc_type).alias("acc"))
+    # A saved accumulator has no bucket, so it sorts before its key's values.
+    nothing = {name: F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in ("bucket", *RECORD_ORDER, "value")}
+    starts = saved.select("key", *nothing.values(), "acc")
+    ordered = rows.unionByName(starts).repartition("key").sortWithinPartitions("key", "bucket", *RECORD_ORDER)
+    starting = ordered.select("key", "bucket", "value", "acc", F.col("bucket").isNull().alias("start"))
+
+    layout = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, bucket, acc, ended = None, None, None, []
+        for batch in batches:
+            for row_key, row_bucket, item, saved_acc, start in zip(*batch.to_pydict().values(), strict=True):
+                if (row_key, row_bucket) != (key, bucket):
+                    if bucket is not None:
+                        ended.append({"key": key, "bucket": bucket, "acc": acc})
+                    if row_key != key:
+                        acc = saved_acc if start else zero()
+                    key, bucket = row_key, row_bucket
+                if not start:
+                    acc = step(acc, item)
+            if ended:
+                yield pa.RecordBatch.from_pylist(ended, layout)
+                ended = []
+        if bucket is not None:
+            yield pa.RecordBatch.from_pylist([{"key": key, "bucket": bucket, "acc": acc}], layout)
+
+    return starting.mapInArrow(run, schema)

@@ -141,3 +141,21 @@ def with_previous(
         name, F.when(F.col("_rn") == 1, F.col("_prev_b")).otherwise(F.col("_prev_in"))
     )
     return out.drop(_BUCKET, "_v", "_prev_in", "_rn", "_prev_b")
+
+
+def highest_before(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value: str,
+    name: str,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add column `name`: the largest `value` of the same key in rows before this one, NULL if there is none."""
+    d, keys = _bucketed(df, key_cols, order_cols[0], bucket_width, None)
+    before = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = d.groupBy(*keys).agg(F.max(value).alias("_highest"))
+    prefix = per_bucket.select(*keys, F.max("_highest").over(earlier).alias("_earlier"))
+    out = d.withColumn("_inside", F.max(value).over(before)).join(prefix, on=keys, how="inner")
+    return out.withColumn(name, F.greatest("_inside", "_earlier")).drop(_BUCKET, "_inside", "_earlier")

@@ -72,6 +72,40 @@ def merge_upserts(
     return latest_per_key(both, [*columns, deleted], key=key)
 
 
+def with_replaced(
+    updates: DataFrame, columns: Sequence[str], key: str = "key", bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Add `_prev`: a struct of the named columns of the update that this one replaces, NULL for a key's first."""
+    value = F.struct(*[F.col(c) for c in columns])
+    return with_previous(
+        updates, [key], list(RECORD_ORDER), value, name="_prev", bucket_width=bucket_width, dedupe_on=RECORD_ID
+    )
+
+
+def signed_deltas(chained: DataFrame, group: str, amount: str, deleted: str = "tombstone", new: str | None = None) -> DataFrame:
+    """Retractions and additions of updates that know what they replace (see `with_replaced`).
+
+    With `new`, the name of a boolean column, older updates only retract what a
+    new one has put in between, which takes the place of their earlier retraction.
+    """
+    is_new, prev_new = (F.col(new), F.col(f"_prev.{new}")) if new else (F.lit(True), F.lit(True))
+
+    def delta(seq: int, sign: int, source: str) -> Column:
+        return F.struct(
+            F.lit(seq).alias("seq"),
+            F.lit(sign).alias("sign"),
+            F.col(source + group).alias("group"),
+            F.col(source + amount).cast("double").alias("amount"),
+        )
+
+    retract = F.when(F.col("_prev").isNotNull() & ~F.col(f"_prev.{deleted}") & (is_new | prev_new), delta(0, -1, "_prev."))
+    add = F.when(~F.col(deleted) & is_new, delta(1, 1, ""))
+    deltas = chained.select(
+        "src_partition", "src_offset", F.inline(F.filter(F.array(retract, add), lambda d: d.isNotNull()))
+    )
+    return deltas.where(F.col("group").isNotNull() & F.col("amount").isNotNull())
+
+
 def regroup_deltas(
     updates: DataFrame,
     group: Column,
@@ -88,40 +122,9 @@ def regroup_deltas(
     emit both rows.  Deltas whose group or amount is NULL are skipped.
     Returns `src_partition, src_offset, seq, sign, group, amount`.
     """
-    value = F.struct(F.col(deleted).alias("d"), group.alias("g"), amount.cast("double").alias("a"))
-    with_prev = with_previous(
-        updates,
-        [key],
-        list(RECORD_ORDER),
-        value,
-        name="_prev",
-        bucket_width=bucket_width,
-        dedupe_on=RECORD_ID,
-    )
-    retract = F.when(
-        F.col("_prev").isNotNull() & ~F.col("_prev.d"),
-        F.struct(
-            F.lit(0).alias("seq"),
-            F.lit(-1).alias("sign"),
-            F.col("_prev.g").alias("group"),
-            F.col("_prev.a").alias("amount"),
-        ),
-    )
-    add = F.when(
-        ~F.col(deleted),
-        F.struct(
-            F.lit(1).alias("seq"),
-            F.lit(1).alias("sign"),
-            group.alias("group"),
-            amount.cast("double").alias("amount"),
-        ),
-    )
-    deltas = with_prev.select(
-        "src_partition",
-        "src_offset",
-        F.inline(F.filter(F.array(retract, add), lambda d: d.isNotNull())),
-    )
-    return deltas.where(F.col("group").isNotNull() & F.col("amount").isNotNull())
+    updates = updates.withColumns({"_group": group, "_amount": amount})
+    chained = with_replaced(updates, [deleted, "_group", "_amount"], key, bucket_width)
+    return signed_deltas(chained, "_group", "_amount", deleted)
 
 
 def snap_zero(total: Column) -> Column:
@@ -129,7 +132,7 @@ def snap_zero(total: Column) -> Column:
     return F.when(F.abs(total) < F.lit(ZERO_TOLERANCE), F.lit(0.0)).otherwise(total)
 
 
-def _signed_parts(amount: Column) -> tuple[Column, Column]:
+def signed_parts(amount: Column) -> tuple[Column, Column]:
     """The signed amount as a decimal and the double that it leaves over, mostly 0.0.
 
     Decimals add up exactly in any order, so a retraction cancels its addition
@@ -141,7 +144,7 @@ def _signed_parts(amount: Column) -> tuple[Column, Column]:
 
 def retracting_sum(deltas: DataFrame, group: str = "group", name: str = "total") -> DataFrame:
     """Current total per group from signed deltas; emptied groups stay at 0.0."""
-    exact, rest = _signed_parts(F.col("amount"))
+    exact, rest = signed_parts(F.col("amount"))
     total = F.sum(exact).cast("double") + F.sum(rest)
     return deltas.groupBy(group).agg(snap_zero(total).alias(name))
 
@@ -153,7 +156,7 @@ def retracting_sum_changelog(
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
     """The group's total after each delta, in delta order `(offset, partition, seq)`."""
-    exact, rest = _signed_parts(F.col("amount"))
+    exact, rest = signed_parts(F.col("amount"))
     out = running_totals(
         deltas,
         [group],

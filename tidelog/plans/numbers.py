@@ -102,12 +102,16 @@ SELECT src_partition, src_offset,
 FROM (SELECT DISTINCT * FROM number_log)"""
 
 
-def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integer-text log with `n` (parsed value or NULL) and `error`."""
-    log = load(spark, data_dir, NUMBER_LOG)
+def parsed(log: DataFrame) -> DataFrame:
+    """Records with `n` (parsed value or NULL) and `error`."""
     return log.withColumns({"n": parse_int32("value"), "error": int32_error("value")})
 
 
+def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integer-text log, parsed."""
+    return parsed(load(spark, data_dir, NUMBER_LOG))
+
+
 def _split_bad(df: DataFrame, run: str) -> DataFrame:
     """Quarantine rows that do not parse; return the rows that do."""
     quarantine(unique_records(df.where(F.col("error").isNotNull())), f"{run}/quarantine")
@@ -161,21 +165,28 @@ def udf_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_fold(records, ["n"], lambda: 0, hash31, T.IntegerType())
 
 
+def without_123(good: DataFrame) -> DataFrame:
+    """Parsed records except those with the number 123; survivors keep their text."""
+    return good.where(F.col("n") != 123).select("key", "value", *POSITION)
+
+
 def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop records whose value is the number 123; survivors keep their text."""
     run = new_run(spark, "filter_values")
     good = _split_bad(number_records(spark, data_dir), run)
-    kept = unique_records(good.where(F.col("n") != 123).select("key", "value", *POSITION))
-    return emit(spark, kept, f"{run}/output")
+    return emit(spark, unique_records(without_123(good)), f"{run}/output")
+
+
+def scaled(good: DataFrame, factor: int) -> DataFrame:
+    """Parsed records with their number multiplied, as text."""
+    product = wrap_int32(F.col("n").cast("bigint") * F.lit(factor)).cast("string")
+    return good.select("key", product.alias("value"), *POSITION)
 
 
 def _scaled(spark: SparkSession, data_dir: str, factor: int, job: str) -> DataFrame:
     run = new_run(spark, job)
     good = _split_bad(number_records(spark, data_dir), run)
-    scaled = good.select(
-        "key", wrap_int32(F.col("n").cast("bigint") * F.lit(factor)).cast("string").alias("value"), *POSITION
-    )
-    return emit(spark, unique_records(scaled), f"{run}/output")
+    return emit(spark, unique_records(scaled(good, factor)), f"{run}/output")
 
 
 def map_double(spark: SparkSession, data_dir: str) -> DataFrame:

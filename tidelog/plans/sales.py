@@ -39,15 +39,15 @@ def sales(spark: SparkSession, data_dir: str, log: str = SALE_LOG) -> DataFrame:
     return decoded(load(spark, data_dir, log), SALES)
 
 
+def refuse_missing_amounts(decoded_sales: DataFrame) -> DataFrame:
+    """Mark good sales with a NULL amount as bad: they cannot be added up."""
+    no_amount = F.col("error").isNull() & ~F.col("tombstone") & F.col("amount").isNull()
+    return decoded_sales.withColumn("error", F.when(no_amount, F.lit("amount is null")).otherwise(F.col("error")))
+
+
 def accepted_sales(df: DataFrame, run: str) -> DataFrame:
-    """Sales that aggregate: non-NULL key, good payload, non-NULL amount.
-
-    A good payload with a NULL amount cannot be added and is quarantined too.
-    """
-    df = df.where(F.col("key").isNotNull())
-    no_amount = (F.col("error").isNull() & ~F.col("tombstone") & F.col("amount").isNull())
-    flagged = df.withColumn("error", F.when(no_amount, F.lit("amount is null")).otherwise(F.col("error")))
-    good = accepted(flagged, run)
+    """Sales that aggregate: non-NULL key, good payload, non-NULL amount."""
+    good = accepted(refuse_missing_amounts(df.where(F.col("key").isNotNull())), run)
     return good.where(~F.col("tombstone"))
 
 
@@ -105,13 +105,17 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return emit(spark, out, f"{run}/output")
 
 
+def route_sales(records: DataFrame) -> DataFrame:
+    """Tag sales with the output log of their exact key."""
+    return branch(records, [(name, F.col("key") == F.lit(k)) for name, k in COUNTRY_ROUTES], UNKNOWN_ROUTE)
+
+
 def branch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every non-bad sale by its exact key to one output log per country."""
     run = new_run(spark, "branch_by_key")
     good = accepted(sales(spark, data_dir), run)
     records = unique_records(good.select("key", "value", *POSITION))
-    routed = branch(records, [(name, F.col("key") == F.lit(k)) for name, k in COUNTRY_ROUTES], UNKNOWN_ROUTE)
-    write_routes(routed, f"{run}/routes")
+    write_routes(route_sales(records), f"{run}/routes")
     return read_routes(spark, f"{run}/routes").select("route", "key", "value", *POSITION)
 
 

@@ -96,12 +96,16 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("src_partition", "src_offset", "pos", "key", "token")
 
 
+def comma_pieces(records: DataFrame) -> DataFrame:
+    """Each value split on commas into records under the same key."""
+    pieces = flat_map_values(records, split_keep_all(F.col("value"), ","))
+    return pieces.select("src_partition", "src_offset", "pos", "key", "value")
+
+
 def flat_map_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line split on commas into records under the same key, written out."""
-    records = text_records(spark, data_dir)
-    pieces = flat_map_values(records, split_keep_all(F.col("value"), ","))
-    out = pieces.select("src_partition", "src_offset", "pos", "key", "value")
-    return emit(spark, out, f"{new_run(spark, 'flat_map_values')}/pieces")
+    pieces = comma_pieces(text_records(spark, data_dir))
+    return emit(spark, pieces, f"{new_run(spark, 'flat_map_values')}/pieces")
 
 
 def flat_map_rekey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,12 @@
   never duplicates rows.
 * `write_routes` writes one log per route (a `route=<name>` sub-folder each)
   in a single pass over the data.
-* `write_batch` is the building block of exactly-once streaming sinks: each
-  micro-batch lands in its own `batch=<id>` folder, replaced on replay.
-* `SnapshotTable` keeps a keyed table as numbered full versions; a
-  micro-batch writes the next version from the previous one, so replaying a
-  batch rewrites the same version and readers only see complete versions.
+
+Live jobs write through `tidelog.sources.store` instead.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,71 +31,3 @@ def read_routes(spark: SparkSession, path: str, route_col: str = "route") -> Dat
     spark_read = spark.read.option("basePath", path)
     df = spark_read.parquet(path)
     return df.withColumn(route_col, F.col(route_col).cast("string"))
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to `path/batch=<id>`, replacing an earlier try."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
-
-
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read every micro-batch written by `write_batch` into one DataFrame."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch=*")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
-
-
-class SnapshotTable:
-    """A keyed table stored as numbered full versions, `path/version=<n>`.
-
-    Version `n` is written only by micro-batch `n` (or by `initialise` for
-    version 0), from the newest version below `n`.  A version counts once its
-    `_SUCCESS` marker exists, so a crash mid-write leaves the older version in
-    force, and replaying batch `n` writes the same version again.
-    """
-
-    _VERSION = re.compile(r"version=(\d+)$")
-
-    def __init__(self, spark: SparkSession, path: str, schema):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _versions(self) -> list[int]:
-        found = []
-        for name in _list_names(self.spark, self.path):
-            m = self._VERSION.match(name)
-            if m and _exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version:012d}"
-
-    def read(self, below: int | None = None) -> DataFrame:
-        """The newest complete version (below `below` when given)."""
-        versions = [v for v in self._versions() if below is None or v < below]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(versions[-1]))
-
-    def write_version(self, version: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Write version `version` as `merge(previous version)`."""
-        merged = merge(self.read(below=version))
-        merged.write.mode("overwrite").parquet(self._folder(version))

@@ -1,162 +1,166 @@
 """Live jobs over the logs of a data folder, drained to completion.
 
-Each function streams one log of `data_dir` from its earliest record with a
-fresh checkpoint and output folder, runs until the available input is
-processed (`availableNow`) and returns what the job wrote.  Running the
-underlying `run_*` job again with the same folders resumes from the
-checkpoint instead.
+Each function streams one log of `data_dir` from its earliest record into a new
+folder, runs until the available input is processed and returns what the job
+has committed.  Running the underlying `run_*` job again with the same folder
+goes on where it stopped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidelog.functions.numbers import wrap_int32
 from tidelog.functions.text import split_drop_trailing
-from tidelog.plans import accounts, merchants, numbers, sales, words
-from tidelog.plans.common import emit
-from tidelog.sources.logs import read_log, table_path
-from tidelog.sources.sinks import SnapshotTable, read_batches
-from tidelog.streaming import jobs
+from tidelog.plans.common import load
+from tidelog.plans.numbers import hash31
+from tidelog.sources.logs import WIRE_LOG, table_path
+from tidelog.sources.store import Store, View
+from tidelog.streaming import jobs, linked, sales_hub, takeover, windows
 from tidelog.workspace import run_folder
 
-
-def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    run = run_folder(spark, job)
-    return run, f"{run}/checkpoint"
+POSITION = ["src_partition", "src_offset"]
 
 
-def _accepted(spark: SparkSession, data_dir: str, job: str, log: str) -> str:
-    """Accept all records of `log` once; returns the folder that holds the accepted log under the same name."""
-    run, ck = _folders(spark, job)
-    jobs.accept_records(spark, table_path(data_dir, log), table_path(run, log), ck)
-    return run
+def _drained(spark: SparkSession, data_dir: str, log: str, run, *arguments, **options) -> View:
+    """What `run` commits for all records of `log`."""
+    folder = run_folder(spark, run.__name__)
+    run(spark, table_path(data_dir, log), folder, *arguments, **options)
+    return Store(spark, folder).view()
 
 
 def streaming_copy_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live copy of the integer-text log."""
-    return read_log(spark, table_path(_accepted(spark, data_dir, "streaming_copy_log", "number_log"), "number_log"))
+    return _drained(spark, data_dir, "number_log", jobs.run_copy).log("records")
 
 
 def streaming_number_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter, doubling and tripling of one live log, each with its own output log."""
-    run = _accepted(spark, data_dir, "streaming_number_transforms", "number_log")
-    outputs = {"filter": numbers.filter_values, "map": numbers.map_double, "map-values": numbers.map_values_triple}
+    view = _drained(spark, data_dir, "number_log", jobs.run_number_transforms)
     logs = [
-        transform(spark, run).select(F.lit(name).alias("transform"), "key", "value", "src_partition", "src_offset")
-        for name, transform in outputs.items()
+        view.log(name).select(F.lit(name).alias("transform"), "key", "value", *POSITION) for name in ("filter", "map", "map-values")
     ]
-    return logs[0].unionByName(logs[1]).unionByName(logs[2])
+    return reduce(DataFrame.unionByName, logs)
 
 
 def streaming_flat_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live split of text lines on commas, keeping the key."""
-    return words.flat_map_values_job(spark, _accepted(spark, data_dir, "streaming_flat_map_values", "text_lines"))
+    return _drained(spark, data_dir, "text_lines", jobs.run_comma_pieces).log("pieces")
 
 
 def streaming_country_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live routing of sales into one log per country."""
-    return sales.branch_by_key(spark, _accepted(spark, data_dir, "streaming_country_routing", "sale_log"))
+    routes = _drained(spark, data_dir, "sale_log", jobs.run_country_routing).log("routes")
+    return routes.select("route", "key", "value", *POSITION)
 
 
 def streaming_merchant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest order click and latest menu click per merchant of a live log."""
-    return merchants.stream_to_table(
-        spark, _accepted(spark, data_dir, "streaming_merchant_tables", "merchant_click_log")
-    )
+    view = _drained(spark, data_dir, "merchant_click_log", jobs.run_merchant_tables)
+    return view.table(jobs.MERCHANT_TABLES).select("table", "key", "last.place", "last.src_partition", "last.src_offset")
 
 
 def streaming_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live running count per key of the integer-text log."""
-    return numbers.count_changelog(spark, _accepted(spark, data_dir, "streaming_count_by_key", "number_log"))
+    return jobs.COUNTS.read(_drained(spark, data_dir, "number_log", jobs.run_count_by_key)).select(*POSITION, "key", "count")
 
 
 def streaming_reduce_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live running integer sum per key of the integer-text log."""
-    return numbers.reduce_changelog(spark, _accepted(spark, data_dir, "streaming_reduce_sum", "number_log"))
+    sums = jobs.INT_SUMS.read(_drained(spark, data_dir, "number_log", jobs.run_reduce_sum))
+    return sums.select(*POSITION, "key", wrap_int32("total").alias("total"))
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live word count, one update per word occurrence."""
-    return words.word_count_changelog(spark, _accepted(spark, data_dir, "streaming_word_count", "text_lines"))
+    counts = jobs.WORDS.read(_drained(spark, data_dir, "text_lines", jobs.run_word_count))
+    return counts.select(*POSITION, "pos", "word", "count")
 
 
 def streaming_word_count_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live word count without trailing empty pieces, one update per word occurrence."""
-    run = _accepted(spark, data_dir, "streaming_word_count_trimmed", "text_lines")
-    tokens = words.word_tokens(words.text_records(spark, run), split_drop_trailing)
-    return emit(spark, words.word_count_updates(tokens), f"{run}/updates")
+    counts = jobs.WORDS.read(_drained(spark, data_dir, "text_lines", jobs.run_word_count, split_drop_trailing))
+    return counts.select(*POSITION, "pos", "word", "count")
 
 
 def streaming_sales_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live running count of sales per key, tombstones included."""
-    return sales.sales_count_changelog(spark, _accepted(spark, data_dir, "streaming_sales_count", "sale_log"))
-
-
-def word_count_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts emitted once per changed word per micro-batch."""
-    run, ck = _folders(spark, "word_count_coalesced")
-    jobs.run_word_count_coalesced(
-        spark, table_path(data_dir, "text_lines"), f"{run}/updates", f"{run}/counts", ck
-    )
-    return read_batches(spark, f"{run}/updates", "word string, count bigint, batch_id bigint")
+    return jobs.COUNTS.read(_drained(spark, data_dir, "sale_log", jobs.run_sales_count)).select(*POSITION, "key", "count")
 
 
 def streaming_sales_aggregate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live running sales total per key, one update per accepted sale."""
-    run = _accepted(spark, data_dir, "streaming_sales_aggregate_changelog", "sale_log")
-    return sales.sales_aggregate_changelog(spark, run)
+    totals = jobs.SALE_SUMS.read(_drained(spark, data_dir, "sale_log", jobs.run_sales_totals))
+    return totals.select(*POSITION, "key", "country", "amount")
+
+
+def word_count_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts emitted once per changed word per micro-batch."""
+    return _drained(spark, data_dir, "text_lines", jobs.run_word_count_coalesced).log("updates")
 
 
 def streaming_temperature_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live high-temperature alarm log."""
-    run, ck = _folders(spark, "streaming_temperature_alarm")
-    jobs.run_temperature_alarm(
-        spark, table_path(data_dir, "temperature_log"), f"{run}/alarms", f"{run}/quarantine", ck
-    )
-    schema = "key string, station string, temperature double, timestamp bigint, src_partition int, src_offset bigint"
-    return read_batches(spark, f"{run}/alarms", schema)
+    return _drained(spark, data_dir, "temperature_log", jobs.run_temperature_alarm).log("alarms")
 
 
 def streaming_merchant_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live routing of merchant clicks into one log per route."""
-    run, ck = _folders(spark, "streaming_merchant_routing")
-    jobs.run_merchant_routing(
-        spark, table_path(data_dir, "merchant_click_log"), f"{run}/routes", f"{run}/quarantine", ck
-    )
-    return jobs.read_routed(spark, f"{run}/routes")
+    routes = _drained(spark, data_dir, "merchant_click_log", jobs.run_merchant_routing).log("routes")
+    return routes.select("route", "key", "value", *POSITION)
 
 
 def streaming_merchant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live order and menu counters per merchant, kept in an upsert table."""
-    run, ck = _folders(spark, "streaming_merchant_counts")
-    jobs.run_merchant_counts(
-        spark, table_path(data_dir, "merchant_click_log"), f"{run}/counts", f"{run}/quarantine", ck
-    )
-    return SnapshotTable(spark, f"{run}/counts", jobs.COUNTS).read()
+    """Live order and menu counters per merchant, kept in a table."""
+    return _drained(spark, data_dir, "merchant_click_log", jobs.run_merchant_counts).table(jobs.MERCHANT_COUNTS)
 
 
 def streaming_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live latest-sale table with upserts and deletes."""
-    run, ck = _folders(spark, "streaming_table_snapshot")
-    jobs.run_table_snapshot(
-        spark, table_path(data_dir, "sale_log"), f"{run}/table", f"{run}/quarantine", ck
-    )
-    table = SnapshotTable(spark, f"{run}/table", jobs.SALES_TABLE).read()
-    return table.where(~F.col("tombstone")).select(
-        "key", "country", "amount", "src_partition", "src_offset"
-    )
+    return jobs.present_sales(_drained(spark, data_dir, "sale_log", jobs.run_table_snapshot))
 
 
 def streaming_table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live country totals over the account table, one update per retraction or addition."""
-    run = _accepted(spark, data_dir, "streaming_table_aggregate", "account_sale_log")
-    return accounts.table_aggregate_changelog(spark, run)
+    totals = jobs.COUNTRIES.read(_drained(spark, data_dir, "account_sale_log", jobs.run_table_aggregate))
+    return totals.select(*POSITION, "seq", "country", jobs.country_total())
 
 
 def streaming_regroup_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live country totals, once per changed country per micro-batch."""
-    run, ck = _folders(spark, "streaming_regroup_coalesced")
-    source = table_path(data_dir, "account_sale_log")
-    jobs.run_country_totals(spark, source, f"{run}/accounts", f"{run}/totals", f"{run}/quarantine", ck)
-    return read_batches(spark, f"{run}/totals", "country string, total double, batch_id bigint")
+    return _drained(spark, data_dir, "account_sale_log", jobs.run_country_totals).log("totals")
+
+
+def streaming_udf_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user fold `hash31` over a live log, in record order whatever the order of arrival."""
+    kind = T.IntegerType()
+    return jobs.folded(_drained(spark, data_dir, "number_log", jobs.run_fold, lambda: 0, hash31, kind), kind)
+
+
+def windowed_count_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live hourly click counts per merchant; records may come up to three days late."""
+    return windows.window_counts(_drained(spark, data_dir, "merchant_click_log", windows.run_windowed_count))
+
+
+def word_count_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live word count on top of the counts that another program left in its topic."""
+    folder = run_folder(spark, "word_count_takeover")
+    frames = load(spark, data_dir, "wire_log", WIRE_LOG)
+    takeover.run_word_count_takeover(spark, frames, "counts-long", table_path(data_dir, "text_lines"), folder)
+    return takeover.word_totals(Store(spark, folder).view())
+
+
+def merchant_event_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and menu counts per merchant at the end of a chain of live jobs that starts with console lines."""
+    folder = run_folder(spark, "merchant_event_chain")
+    linked.run_merchant_event_chain(spark, table_path(data_dir, "console_lines"), folder)
+    return linked.chain_counts(spark, folder)
+
+
+def live_sales_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route, count, total and latest sale per key, all from one live job."""
+    return sales_hub.sales_by_key(_drained(spark, data_dir, "sale_log", sales_hub.run_sales_hub))
