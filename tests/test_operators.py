@@ -29,28 +29,33 @@ def _sales_json(country, amount):
     return None if country is None else f'{{"country":"{country}","amount":{amount}}}'
 
 
-def test_word_count_updates_six_rows(spark):
-    log = _log(spark, [("1", "Blue Paper Boats"), ("2", "Paper Lantern Boats")])
+def test_word_count_updates_follow_record_order(spark):
+    log = _log(spark, [("t", "tick"), ("t", None), ("t", "Tick  tock tick")])
     rows = word_count_updates(word_tokens(log)).orderBy("src_offset", "pos").collect()
-    assert [(r.word, r["count"]) for r in rows] == [
-        ("blue", 1), ("paper", 1), ("boats", 1), ("paper", 2), ("lantern", 1), ("boats", 2)
+    assert [(r.src_offset, r.pos, r.word, r["count"]) for r in rows] == [
+        (0, 0, "tick", 1), (2, 0, "tick", 2), (2, 1, "", 1), (2, 2, "tock", 1), (2, 3, "tick", 3)
     ]
 
 
-def test_table_regroup_fixture(spark):
-    sales = [("lena", ("chile", 40.5)), ("omar", ("peru", 7.0)), ("lena", ("uruguay", 3.0)),
-             ("omar", ("chile", 9.0)), ("ines", ("chile", 2.5)), ("lena", None), ("omar", None),
-             ("ines", None)]
-    log = _log(spark, [(k, None if v is None else _sales_json(*v)) for k, v in sales])
-    updates = tables.table_updates(decoded(log, SALES))
-    deltas = tables.regroup_deltas(updates, F.col("country"), F.col("amount"))
-    changelog = tables.retracting_sum_changelog(deltas).orderBy("src_offset", "seq").collect()
-    assert [(r.group, r.total) for r in changelog] == [
-        ("chile", 40.5), ("peru", 7.0), ("chile", 0.0), ("uruguay", 3.0), ("peru", 0.0),
-        ("chile", 9.0), ("chile", 11.5), ("uruguay", 0.0), ("chile", 2.5), ("chile", 0.0),
-    ]
-    totals = {r.group: r.total for r in tables.retracting_sum(deltas).collect()}
-    assert totals == {"chile": 0.0, "peru": 0.0, "uruguay": 0.0}
+def test_regrouped_totals_equal_a_replayed_table(spark):
+    """Totals after each step are those of a plain dictionary that is replayed record by record."""
+    rng = random.Random(11)
+    log, table, totals, expected = [], {}, {}, []
+    for offset in range(60):
+        account = f"acc{rng.randrange(7)}"
+        sale = None if rng.random() < 0.25 else (rng.choice(["north", "south", "west"]), rng.randrange(1, 400) / 4)
+        log.append((account, None if sale is None else _sales_json(*sale)))
+        for seq, sign, entry in ((0, -1, table.pop(account, None)), (1, 1, sale)):
+            if entry:
+                totals[entry[0]] = totals.get(entry[0], 0.0) + sign * entry[1]
+                expected.append((offset, seq, entry[0], totals[entry[0]]))
+        if sale:
+            table[account] = sale
+    updates = tables.table_updates(decoded(_log(spark, log), SALES))
+    deltas = tables.regroup_deltas(updates, F.col("country"), F.col("amount"), bucket_width=8)
+    changelog = tables.retracting_sum_changelog(deltas, bucket_width=8).orderBy("src_offset", "seq")
+    assert [(r.src_offset, r.seq, r.group, r.total) for r in changelog.collect()] == expected
+    assert {r.group: r.total for r in tables.retracting_sum(deltas).collect()} == totals
 
 
 def test_emptied_group_is_exactly_zero_after_large_amounts(spark):
@@ -76,18 +81,16 @@ def test_regroup_same_group_and_unseen_delete(spark):
     assert [r.total for r in changelog] == [5.0, 0.0, 7.0]
 
 
-def test_latest_value_table_and_compaction(spark):
-    rows = [("brazil", _sales_json("brazil", 31.0)), ("mexico", _sales_json("mexico", 14.0)),
-            ("argentina", _sales_json("argentina", 1.0)), ("brazil", _sales_json("brazil", 2.0)),
-            ("brazil", None), ("null", _sales_json("argentina", 2.0)), ("", _sales_json("argentina", 2.0))]
-    log = _log(spark, rows)
+def test_compaction_keeps_the_last_record_of_each_key(spark):
+    log = _log(spark, [("q", None), ("r", _sales_json("r", 8.0)), (None, _sales_json("r", 1.0)), ("q", _sales_json("q", 3.0)),
+                       ("s", _sales_json("s", 5.0)), ("r", None), ("s", "null"), ("t", None), ("q", _sales_json("q", 4.0))])
     snap = tables.table_snapshot(tables.table_updates(decoded(log, SALES)), ["country", "amount"])
-    assert sorted(r.key for r in snap.collect()) == ["", "argentina", "mexico", "null"]
+    assert [(r.key, r.amount) for r in snap.collect()] == [("q", 4.0)]  # "null" deletes like an absent value
     compacted = tables.compact_log(log)
-    assert sorted(r.src_offset for r in compacted.collect()) == [1, 2, 4, 5, 6]
-    assert sorted(r.src_offset for r in tables.compact_log(compacted).collect()) == [1, 2, 4, 5, 6]
+    assert sorted((r.key, r.src_offset) for r in compacted.collect()) == [("q", 8), ("r", 5), ("s", 6), ("t", 7)]
+    assert sorted(tables.compact_log(compacted).collect()) == sorted(compacted.collect())
     purged = tables.compact_log(log, purge_tombstones=True)
-    assert sorted(r.src_offset for r in purged.collect()) == [1, 2, 5, 6]
+    assert sorted((r.key, r.src_offset) for r in purged.collect()) == [("q", 8), ("s", 6)]
 
 
 def test_merge_upserts_late_records(spark):

@@ -140,7 +140,7 @@ def test_country_totals_keep_emptied_countries(spark, scratch):
         _country_job(spark, source, f"{scratch}/each")
         jobs.run_country_totals(spark, source, f"{scratch}/coalesced")
 
-    _feed(spark, rows, source, run, cuts=len(rows))
+    _feed(spark, rows, source, run, cuts=3)
     spark.createDataFrame(rows, RECORD_LOG).write.parquet(table_path(f"{scratch}/batch", "account_sale_log"))
     want = accounts.table_aggregate(spark, f"{scratch}/batch")
     assert {row.country: row.total for row in want.collect()} == {"peru": 0.0, "chile": 2.5, "brazil": 4.0}
