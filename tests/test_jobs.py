@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tidelog.plans import frames, merchants, sales, sensors, words
+from tidelog.operators import running
+from tidelog.plans import accounts, frames, merchants, numbers, sales, sensors, words
 from tidelog.sources.logs import RECORD_LOG, WIRE_LOG
 from tidelog.workspace import shared_folder
 
@@ -54,6 +55,7 @@ FRAMES = [
     (b"\xff", b"a", "plaintext", 0, 2),
     (None, b"\xc3", "plaintext", 0, 3),
 ]
+NUMBERS = [("u1", "12", 0, 0), ("u1", "12", 0, 0), ("u1", "12", 1, 0), (None, "x", 0, 3)]  # one delivered twice
 LINES = [(None, text, 0, at) for at, text in enumerate(["a  b  ", "   ", "", None, "A a", "b\t"])]
 
 
@@ -61,7 +63,7 @@ LINES = [(None, text, 0, at) for at, text in enumerate(["a  b  ", "   ", "", Non
 def logs(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("logs")
     for name, rows in {"sale_log": SALES, "merchant_click_log": CLICKS, "text_lines": LINES,
-                       "temperature_log": READINGS}.items():
+                       "temperature_log": READINGS, "account_sale_log": SALES, "number_log": NUMBERS}.items():
         frame = spark.createDataFrame([(*row, None) for row in rows], RECORD_LOG)
         frame.write.parquet(f"{folder}/{name}.parquet")
     wire = spark.createDataFrame([(*row, None, 0) for row in FRAMES], WIRE_LOG)
@@ -191,3 +193,18 @@ def test_wire_decode(spark, logs):
         ("totals-double", 0, 0, "peru", None, None, -1.5, None),
     ], key=repr)
     assert bad == [("numbers-int", 1), ("plaintext", 2), ("plaintext", 3)]
+
+
+def test_copy_into_one_folder_twice(spark, logs, scratch):
+    first = numbers.copy_log(spark, logs, f"{scratch}/copy")
+    rows = sorted(map(repr, first.collect()))
+    assert sorted(map(repr, numbers.copy_log(spark, logs, f"{scratch}/copy").collect())) == rows
+    assert len(set(rows)) == len(rows) > 0
+
+
+def test_changelogs_over_several_buckets(spark, logs, monkeypatch):
+    """Updates don't depend on how the log is cut into buckets."""
+    jobs = (words.word_count_changelog, accounts.table_aggregate_changelog)
+    whole = [_rows(job(spark, logs)) for job in jobs]
+    monkeypatch.setattr(running, "DEFAULT_BUCKET_WIDTH", 2)
+    assert [_rows(job(spark, logs)) for job in jobs] == whole

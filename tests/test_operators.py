@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,3 +196,17 @@ def test_side_output_has_one_file_per_task(spark, scratch):
     transforms.for_each(log, transforms.append_lines_to(f"{scratch}/lines"))
     assert len(spark.read.parquet(f"{scratch}/lines").inputFiles()) == 1
     assert spark.read.parquet(f"{scratch}/lines").distinct().count() == 25_000
+
+
+def test_rows_are_counted_while_they_are_written(spark, scratch):
+    rows, seen = transforms.count_passing(spark.range(10), "numbers", small=F.col("id") < 3, even=F.col("id") % 2 == 0)
+    rows.write.parquet(f"{scratch}/out")
+    assert seen.get == {"small": 3, "even": 5}
+
+
+def test_bad_payloads_end_the_job_on_request(spark):
+    log = _log(spark, [("a", _sales_json("peru", 1.0)), ("b", "{bad")])
+    assert decoded(log, SALES).where("error is not null").count() == 1
+    with pytest.raises(Exception, match="bad payload at 0/1"):
+        decoded(log, SALES, on_error="fail").where("error is null").collect()
+    assert decoded(log.limit(1), SALES, on_error="fail").where("error is null").count() == 1

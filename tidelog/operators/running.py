@@ -29,6 +29,12 @@ from pyspark.sql import functions as F
 # that a single bucket always fits one task comfortably.
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
+
+def bucket_width(log: DataFrame) -> int:
+    """Offsets per bucket for keys that stand in all source partitions of `log`, so that buckets don't grow with these."""
+    return max(1, DEFAULT_BUCKET_WIDTH // max(1, log.select("src_partition").distinct().count()))
+
+
 _BUCKET = "_bucket"
 
 

@@ -1,6 +1,6 @@
-"""Stateless record operators: filter, map, flat-map, branch, peek, foreach.
+"""Stateless record operators: flat-map, branch, peek, foreach.
 
-All take and return DataFrames and work unchanged on batch and streaming
+Filters and maps are plain `where` and `withColumns`.  All take and return DataFrames and work unchanged on batch and streaming
 input.  User logic is passed as `Column` expressions so that Catalyst can push
 filters down and keep the work inside whole-stage code generation; Python
 callbacks are accepted where a column cannot express the logic.
@@ -16,30 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def filter_records(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep the records for which `predicate` is true."""
-    return df.where(predicate)
-
-
-def map_records(df: DataFrame, key: Column | None = None, value: Column | None = None) -> DataFrame:
-    """Replace key and/or value; both expressions see the record before the change."""
-    changes = {}
-    if key is not None:
-        changes["key"] = key
-    if value is not None:
-        changes["value"] = value
-    return df.withColumns(changes)
-
-
-def map_values(df: DataFrame, value: Column) -> DataFrame:
-    """Replace the value and keep the key."""
-    return df.withColumn("value", value)
-
-
 def flat_map_values(
     df: DataFrame, pieces: Column, value_name: str = "value", pos_name: str = "pos"
 ) -> DataFrame:
@@ -52,14 +32,6 @@ def flat_map_values(
     return df.select(*others, F.posexplode(pieces).alias(pos_name, value_name))
 
 
-def flat_map(df: DataFrame, pairs: Column, pos_name: str = "pos") -> DataFrame:
-    """Emit one record per element of an array of `struct<key, value>`, which
-    may change the key as well as the value."""
-    others = [c for c in df.columns if c not in ("key", "value", pos_name)]
-    exploded = df.select(*others, F.posexplode(pairs).alias(pos_name, "_kv"))
-    return exploded.select(*others, pos_name, "_kv.key", "_kv.value")
-
-
 def branch(
     df: DataFrame,
     routes: Sequence[tuple[str, Column]],
@@ -83,6 +55,16 @@ def branch(
     return tagged if default is not None else tagged.where(F.col(route_col).isNotNull())
 
 
+def count_passing(df: DataFrame, name: str, **counts: Column) -> tuple[DataFrame, Observation]:
+    """`df`, and an observation of how many of its rows meet each condition.
+
+    The rows are counted on their way into the next output, without another
+    pass; afterwards the observation's `get` has the counts.
+    """
+    observation = Observation(name)
+    return df.observe(observation, *[F.count_if(condition).alias(count) for count, condition in counts.items()]), observation
+
+
 #: Opened once per task; gives the function that sees each Arrow batch of the task.
 SideAction = Callable[[], AbstractContextManager[Callable[[pa.RecordBatch], None]]]
 

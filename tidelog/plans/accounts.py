@@ -22,7 +22,8 @@ from tidelog.operators.tables import (
     table_snapshot,
     table_updates,
 )
-from tidelog.plans.common import accepted, emit, new_run
+from tidelog.operators.running import bucket_width
+from tidelog.plans.common import accepted, emit, load, new_run
 from tidelog.plans.sales import sales
 from tidelog.sources.sinks import write_log
 
@@ -80,7 +81,8 @@ def table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_aggregate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country total after every retraction and addition."""
     run = new_run(spark, "table_aggregate_changelog")
-    out = retracting_sum_changelog(country_deltas(spark, data_dir, run), group="country")
+    width = bucket_width(load(spark, data_dir, ACCOUNT_LOG))
+    out = retracting_sum_changelog(country_deltas(spark, data_dir, run), group="country", bucket_width=width)
     return out.select(*POSITION, "seq", "country", "total")
 
 

@@ -16,9 +16,20 @@ def load(spark: SparkSession, data_dir: str, name: str, schema=RECORD_LOG) -> Da
     return read_log(spark, table_path(data_dir, name), schema)
 
 
-def decoded(log: DataFrame, schema: PayloadSchema) -> DataFrame:
-    """The log with the payload's fields, `tombstone` and `error` as columns."""
-    return decode_payload_frame(log, "value", schema)
+def decoded(log: DataFrame, schema: PayloadSchema, on_error: str = "quarantine") -> DataFrame:
+    """The log with the payload's fields, `tombstone` and `error` as columns.
+
+    Jobs move bad rows to a quarantine.  With `on_error="fail"` the first bad
+    row ends the job instead, when its `error` is looked at.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be quarantine or fail, not {on_error}")
+    rows = decode_payload_frame(log, "value", schema)
+    if on_error == "fail":
+        place = F.concat_ws("/", "src_partition", "src_offset")
+        message = F.concat(F.lit("bad payload at "), place, F.lit(": "), F.col("error"))
+        rows = rows.withColumn("error", F.when(F.col("error").isNotNull(), F.raise_error(message).cast("string")))
+    return rows
 
 
 def quarantine(bad: DataFrame, folder: str) -> str:

@@ -27,6 +27,7 @@ from tidelog.operators.folds import ordered_fold
 from tidelog.operators.transforms import append_lines_to, for_each, peek, record_lines
 from tidelog.plans.common import emit, load, new_run, quarantine
 from tidelog.sources.logs import unique_records
+from tidelog.sources.store import Store
 
 NUMBER_LOG = "number_log"
 POSITION = ["src_partition", "src_offset"]
@@ -244,14 +245,18 @@ def udf_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.where(F.col("error").isNull()).drop("error")
 
 
-def copy_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the log, each record once, to a fresh folder for each run.
+def copy_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy the log, each record once, to the folder `output` (by default a new one).
 
-    To resume a stopped copy into the same folder, use the live copy job.
+    Running it again with the same folder copies nothing twice: a stopped copy
+    leaves no rows that count, and a finished one is returned as it is.
     """
-    run = new_run(spark, "copy_log")
-    records = unique_records(load(spark, data_dir, NUMBER_LOG))
-    return emit(spark, records, f"{run}/output")
+    store = Store(spark, output or f"{new_run(spark, 'copy_log')}/output")
+    if store.last() is None:
+        change = store.change(0)
+        change.append("records", unique_records(load(spark, data_dir, NUMBER_LOG)))
+        change.commit()
+    return store.view().log("records")
 
 
 def peek_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.text import lower_text, split_drop_trailing, split_keep_all
 from tidelog.operators.aggregates import running_count
+from tidelog.operators.running import DEFAULT_BUCKET_WIDTH, bucket_width
 from tidelog.operators.transforms import flat_map_values
 from tidelog.plans.common import emit, load, new_run
 from tidelog.sources.frames import count_frames
@@ -75,17 +76,18 @@ def word_count_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_words(word_tokens(text_records(spark, data_dir), split_drop_trailing))
 
 
-def word_count_updates(tokens: DataFrame) -> DataFrame:
+def word_count_updates(tokens: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Running count per word for every token in `(offset, partition, pos)` order."""
     counted = running_count(
-        tokens, key="word", order=("src_offset", "src_partition", "pos"), dedupe_on=None
+        tokens, key="word", order=("src_offset", "src_partition", "pos"), bucket_width=bucket_width, dedupe_on=None
     )
     return counted.select("src_partition", "src_offset", "pos", "word", "count")
 
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update stream of word counting, appended to an output log."""
-    updates = word_count_updates(word_tokens(text_records(spark, data_dir)))
+    width = bucket_width(load(spark, data_dir, TEXT_LOG))
+    updates = word_count_updates(word_tokens(text_records(spark, data_dir)), width)
     return emit(spark, updates, f"{new_run(spark, 'word_count_changelog')}/updates", mode="append")
 
 

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelog.operators.transforms import count_passing
+
 #: Layout of the commit files, for jobs that follow them as a stream.
 COMMITS = "number long, logs map<string,struct<folder:string,schema:string>>"
 #: A part of a table is merged when it is spread over so many folders.
@@ -148,8 +150,8 @@ class Change(View):
 
     def observe(self, name: str, df: DataFrame, **counts: Column) -> DataFrame:
         """`df`, whose rows are counted on their way into the next output; the counts are committed with it."""
-        self.observed[name] = Observation(name)
-        return df.observe(self.observed[name], *[F.count_if(condition).alias(count) for count, condition in counts.items()])
+        df, self.observed[name] = count_passing(df, name, **counts)
+        return df
 
     def append(self, name: str, df: DataFrame, by: str | None = None) -> None:
         """Add rows to a log, once per micro-batch; with `by`, one folder for each value of that column."""
