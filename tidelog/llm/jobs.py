@@ -47,7 +47,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     known = labels.where(~held_out & F.col("toxic").isNotNull())
     share = known.agg(F.avg("toxic")).first()[0] or 0.5
-    examples = documents.select("doc_id", "text").join(toxicity.choose_examples(known), "doc_id")
+    chosen = F.broadcast(toxicity.choose_examples(known))  # of bounded size
+    examples = documents.select("doc_id", "text").join(chosen, "doc_id")
     scores = toxicity.score_toxicity(documents, toxicity.train(examples, share))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "offending")
 
@@ -131,7 +132,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents, learned from the labelled ones outside a held-out fifth."""
     held_out = F.coalesce(_checksum(F.col("doc_id")) % 5 == 0, F.lit(False))
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    examples = documents.select("doc_id", "text").join(quality_model.choose_examples(labels.where(~held_out)), "doc_id")
+    chosen = F.broadcast(quality_model.choose_examples(labels.where(~held_out)))  # of bounded size
+    examples = documents.select("doc_id", "text").join(chosen, "doc_id")
     scores = quality_model.score_quality(documents, quality_model.train(examples))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
