@@ -10,7 +10,6 @@ same `(src_partition, src_offset)`.  Record order is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD_LOG = T.StructType(

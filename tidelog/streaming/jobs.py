@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -404,7 +404,7 @@ def run_table_aggregate(
     return follow_records(spark, source, folder, handle, **options)
 
 
-def country_total() -> F.Column:
+def country_total() -> Column:
     """The total of a row of `COUNTRIES`."""
     return snap_zero(F.col("exact").cast("double") + F.col("rest")).alias("total")
 
