@@ -82,10 +82,17 @@ def with_replaced(
     )
 
 
-def signed_deltas(chained: DataFrame, group: str, amount: str, deleted: str = "tombstone", new: str | None = None) -> DataFrame:
+def signed_deltas(
+    chained: DataFrame,
+    group: str,
+    amount: str,
+    deleted: str = "tombstone",
+    new: str | None = None,
+    position: Sequence[str] = RECORD_ID,
+) -> DataFrame:
     """Retractions and additions of updates that know what they replace (see `with_replaced`).
 
-    With `new`, the name of a boolean column, older updates only retract what a
+    Each delta keeps the `position` columns of its update.  With `new`, the name of a boolean column, older updates only retract what a
     new one has put in between, which takes the place of their earlier retraction.
     """
     is_new, prev_new = (F.col(new), F.col(f"_prev.{new}")) if new else (F.lit(True), F.lit(True))
@@ -100,9 +107,7 @@ def signed_deltas(chained: DataFrame, group: str, amount: str, deleted: str = "t
 
     retract = F.when(F.col("_prev").isNotNull() & ~F.col(f"_prev.{deleted}") & (is_new | prev_new), delta(0, -1, "_prev."))
     add = F.when(~F.col(deleted) & is_new, delta(1, 1, ""))
-    deltas = chained.select(
-        "src_partition", "src_offset", F.inline(F.filter(F.array(retract, add), lambda d: d.isNotNull()))
-    )
+    deltas = chained.select(*position, F.inline(F.filter(F.array(retract, add), lambda d: d.isNotNull())))
     return deltas.where(F.col("group").isNotNull() & F.col("amount").isNotNull())
 
 

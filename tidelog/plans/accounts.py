@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,9 @@ from tidelog.operators.tables import (
     regroup_deltas,
     retracting_sum,
     retracting_sum_changelog,
+    signed_deltas,
+    signed_parts,
+    snap_zero,
     table_snapshot,
     table_updates,
 )
@@ -104,3 +107,50 @@ def udf_retracting_fold(spark: SparkSession, data_dir: str) -> DataFrame:
         merge=lambda a, b: a + b,
     )
     return counted
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def daily_deltas(updates: DataFrame) -> DataFrame:
+    """What each account takes from and adds to its countries on each `day` of `updates`.
+
+    An account's sale at a day's end is its last one in record order among those
+    produced by then.  So a late record counts from its own day on, unless that
+    day already had a record that follows it.
+    """
+    sale = F.struct("src_offset", "src_partition", "tombstone", "country", "amount")
+    by_day = updates.groupBy("key", "day").agg(F.max(sale).alias("_last"))
+    before = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    chained = by_day.withColumn("_prev", F.max("_last").over(before))
+    changed = chained.where(F.col("_prev").isNull() | (F.col("_last") > F.col("_prev")))
+    return signed_deltas(changed.select("day", "_last.*", "_prev"), "country", "amount", position=["day"])
+
+
+def country_totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and total per country as they stood at the end of each day, late records included.
+
+    Days are the UTC dates on which anything was produced.
+    """
+    run = new_run(spark, "country_totals_history")
+    updates = account_updates(spark, data_dir, run).withColumn("day", utc_day("ts"))
+    exact, rest = signed_parts(F.col("amount"))
+    changes = daily_deltas(updates).groupBy(F.col("group").alias("country"), "day").agg(
+        F.sum("sign").alias("accounts"), F.sum(exact).alias("exact"), F.sum(rest).alias("rest")
+    )
+    by_day = Window.partitionBy("country").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    standing = changes.select(
+        "country",
+        "day",
+        F.lead("day").over(by_day).alias("next"),
+        F.sum("accounts").over(so_far).alias("accounts"),
+        snap_zero(F.sum("exact").over(so_far).cast("double") + F.sum("rest").over(so_far)).alias("total"),
+    ).where(F.col("accounts") > 0)
+    days = load(spark, data_dir, ACCOUNT_LOG).select(utc_day("ts").alias("day")).distinct()
+    last_day = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    until = F.coalesce(F.date_sub("next", 1), last_day)
+    history = standing.select(F.explode(F.sequence("day", until)).alias("day"), "country", "accounts", "total")
+    return history.join(days, "day", "left_semi")

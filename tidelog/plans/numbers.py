@@ -8,6 +8,7 @@ quarantine log and never reach a result.  Integer results wrap to 32 bits.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -166,6 +167,47 @@ def udf_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_fold(records, ["n"], lambda: 0, hash31, T.IntegerType())
 
 
+HASH31_STATE = T.StructType([T.StructField("acc", T.IntegerType()), T.StructField("n", T.LongType())])
+
+
+def hash31_start() -> dict:
+    """State of `hash31` before any value: the hash and how many values it covers."""
+    return {"acc": 0, "n": 0}
+
+
+def hash31_step(state: dict, value: int) -> dict:
+    """Add one value to the state."""
+    return {"acc": hash31(state["acc"], value), "n": state["n"] + 1}
+
+
+def hash31_merge(before: dict, after: dict) -> dict:
+    """State of two neighbouring parts of a key's values, each folded from the start."""
+    shifted = before["acc"] * pow(31, after["n"], 2**32) + after["acc"]
+    return {"acc": (shifted + 2**31) % 2**32 - 2**31, "n": before["n"] + after["n"]}
+
+
+def udf_fold_merged(
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[], dict] = hash31_start,
+    step: Callable[[dict, int], dict] = hash31_step,
+    merge: Callable[[dict, dict], dict] = hash31_merge,
+    state_type: T.StructType = HASH31_STATE,
+    part_offsets: int = 1 << 13,
+) -> DataFrame:
+    """A user fold with a merge over each key's parsed values in record order.
+
+    A key's values are cut every `part_offsets` offsets and the parts folded in
+    parallel, so that a frequent key is spread over many tasks.  One column per
+    field of the state.
+    """
+    run = new_run(spark, "udf_fold_merged")
+    good = _split_bad(number_records(spark, data_dir).where(F.col("key").isNotNull()), run)
+    records = unique_records(good.select("key", "n", *POSITION))
+    folded = ordered_fold(records, ["n"], start, step, state_type, acc_name="state", merge=merge, bucket_width=part_offsets)
+    return folded.select("key", "state.*")
+
+
 def without_123(good: DataFrame) -> DataFrame:
     """Parsed records except those with the number 123; survivors keep their text."""
     return good.where(F.col("n") != 123).select("key", "value", *POSITION)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.payloads import TEMPERATURE, encode_payload
-from tidelog.plans.common import decoded, emit, load, new_run, quarantine
+from tidelog.operators.running import Measure, running_totals
+from tidelog.plans.common import accepted, decoded, emit, load, new_run, quarantine
 from tidelog.sources.logs import unique_records
 from tidelog.sources.sinks import write_log
 
@@ -59,3 +60,36 @@ def temperature_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     write_log(kept.select("key", payload.alias("value"), *POSITION), f"{run}/high-temperature")
     return kept
+
+
+def episodes(good_readings: DataFrame, threshold: float = ALARM_ABOVE) -> DataFrame:
+    """Unbroken runs of a station's readings above `threshold`, whatever the order of arrival.
+
+    Readings with equal timestamps are one moment with their highest
+    temperature.  All moments of an episode have the same number of cool
+    moments before them, which tells episodes apart.
+    """
+    hot = F.col("temperature") > F.lit(threshold)
+    moments = good_readings.groupBy("station", "timestamp").agg(
+        F.max("temperature").alias("peak"), F.count_if(hot).alias("alarms")
+    )
+    cool = (F.col("alarms") == 0).cast("bigint")
+    # Cut by time, so a station with very many readings is spread over tasks.
+    numbered = running_totals(moments, ["station"], ["timestamp"], {"cooled": Measure(cool)}, offset_col="timestamp")
+    runs = numbered.where(F.col("alarms") > 0).groupBy("station", "cooled").agg(
+        F.min("timestamp").alias("started"),
+        F.max("timestamp").alias("ended"),
+        F.sum("alarms").alias("alarms"),
+        F.max("peak").alias("peak"),
+    )
+    return runs.drop("cooled")
+
+
+def temperature_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station went above 25 degrees, until when, and how high.
+
+    Readings without a station or a timestamp can't be placed and are left out.
+    """
+    run = new_run(spark, "temperature_episodes")
+    good = accepted(readings(spark, data_dir), run).where(F.col("station").isNotNull() & (F.col("timestamp") != 0))
+    return episodes(unique_records(good.select("station", "timestamp", "temperature", *POSITION)))
