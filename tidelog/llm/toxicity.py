@@ -20,10 +20,11 @@ from tidelog.llm.words import TextBlock, blocks, hash_words
 
 FEATURE_BITS = 18
 #: Bytes of a word's beginning that count as features of their own, besides the whole word.
-PREFIXES = (4, 5)
+#: Chosen, like MIN_FEATURE_DOCUMENTS and STEPS, by threefold cross-validation inside training rows.
+PREFIXES = (3, 4, 5)
 #: Bound of the training sample, for each of the two labels.
 MAX_EXAMPLES_PER_LABEL = 3_000
-MIN_FEATURE_DOCUMENTS = 3
+MIN_FEATURE_DOCUMENTS = 5
 STEPS, STEP_SIZE = 80, 0.1
 THRESHOLD = 0.3
 
