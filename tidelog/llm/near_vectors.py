@@ -1,9 +1,9 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-Each vector is described by its nearest reference points (pivots).  Similar
-vectors have most of these in common.  An inverted list per label and pivot
-holds the vectors near it; pairs that share a list and are similar enough are
-links.  Pivots lie far apart, so that a large group of near copies has one of
+Each vector is described by its nearest reference points (pivots), in order.
+Similar vectors have most of these in common.  An inverted list per label and
+pivot holds the vectors near it; pairs that share enough pivots and are similar
+enough are links.  Pivots lie far apart, so that a large group of near copies has one of
 them in common instead of many that its members rank by chance.  Equal vectors
 are indexed once.
 """
@@ -26,6 +26,8 @@ from tidelog.workspace import run_folder
 
 MIN_COSINE = 0.93
 NEAREST = 6
+#: Pivots that a pair must have in common: 99.7 % of pairs at cosine 0.95 do, among vectors of 64 dimensions.
+MIN_SHARED = 2
 #: As many pivots as the square root of the vectors, within these bounds, so that lists grow slowly.
 MIN_PIVOTS, MAX_PIVOTS = 64, 4096
 #: Pivots are chosen among so many times as many vectors, and none is as close to another as PIVOT_COSINE.
@@ -67,7 +69,7 @@ def spread_pivots(units: np.ndarray, wanted: int) -> np.ndarray:
 def compare_list(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links of one block of an inverted list: per vector its links found here and the least id it is joined to.
 
-    A pair that shares several pivots stands in several lists and counts only in that of the least shared pivot.
+    A pair may stand in several lists and counts only in that of the last pivot, by number, that it shares.
     """
     pivot, first, second = rows[["pivot", "low", "high"]].iloc[0]
     rows = rows.sort_values("id", ignore_index=True)
@@ -78,9 +80,10 @@ def compare_list(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     at, other = left[at], right[other]
     if first == second:
         at, other = at[at < other], other[at < other]
-    common = near[at][:, :, None] == near[other][:, None, :]
-    least = np.where(common.any(axis=2), near[at], np.iinfo(np.int32).max).min(axis=1) if len(at) else at
-    at, other = at[least == pivot], other[least == pivot]
+    shared = (near[at][:, :, None] == near[other][:, None, :]).any(axis=2)
+    counted = shared.sum(axis=1) >= min(MIN_SHARED, near.shape[1])
+    counted &= np.where(shared, near[at], -1).max(axis=1) == pivot
+    at, other = at[counted], other[counted]
     copies = rows["copies"].to_numpy()
     links = np.bincount(at, copies[other], len(rows)) + np.bincount(other, copies[at], len(rows))
     group, before = np.arange(len(rows)), None
@@ -120,17 +123,19 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     pivots = {size: spread_pivots(_matrix(found), math.ceil(len(found) / CANDIDATES)) for size, found in candidates.items()}
 
     def nearest(unit: pd.Series) -> pd.Series:
-        """The nearest pivots of each vector in ascending order; of other lengths than all pivots: one shared list."""
+        """The nearest pivots of each vector, nearest first; of other lengths than all pivots: one shared list."""
         found = pd.Series([[0]] * len(unit), index=unit.index, dtype=object)
         for size, places in unit.groupby(unit.map(len)).groups.items():
             if size in pivots:
                 close = _matrix(unit[places]) @ pivots[size].T
                 top = np.argsort(-close, axis=1, kind="stable")[:, :NEAREST]
-                found[places] = pd.Series(list(np.sort(top, axis=1).astype(np.int32)), index=places)
+                found[places] = pd.Series(list(top.astype(np.int32)), index=places)
         return found
 
     classes.withColumn("near", F.pandas_udf(nearest, "array<int>")("unit")).write.parquet(f"{folder}/index")
-    index = spark.read.parquet(f"{folder}/index").withColumn("pivot", F.explode("near")).drop("same")
+    # By number, the last pivot that a pair shares is never a vector's lowest, so that one needs no list.
+    listed = F.slice(F.sort_array("near", asc=False), 1, F.greatest(F.size("near") - (MIN_SHARED - 1), F.lit(1)))
+    index = spark.read.parquet(f"{folder}/index").withColumn("pivot", F.explode(listed)).drop("same")
     key = ["label", "size", "pivot"]
     placed = paired_blocks(index, key, LIST_BLOCK)
 
