@@ -139,8 +139,12 @@ def _with_components(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     return nodes.join(spread.where("low < high").select("node"), "node", "left_semi")
 
 
-def _star_pairs(nodes: DataFrame, rank: Column) -> DataFrame:
-    """Each class with the one of lowest `rank` in its node, on every level, if unlinked and alike in sketch."""
+def _star_pairs(nodes: DataFrame, rank: Column, folder: str) -> DataFrame:
+    """Each class with the one of lowest `rank` in its node, on every level, if unlinked and alike in sketch.
+
+    The chosen ones are written to `folder` first: only a join of two stored
+    sides lets Spark split a crowded node over several tasks.
+    """
     path, keys = F.col("path"), [F.col("node")]
     for level in range(FIRST_LEVEL, LEVELS):
         keys.append(F.xxhash64(keys[-1], path[level]))
@@ -148,6 +152,8 @@ def _star_pairs(nodes: DataFrame, rank: Column) -> DataFrame:
     values = ["id", "component", *_SKETCH]
     centers = nodes.groupBy("node").agg(F.min(F.struct(rank.alias("rank"), *values)).alias("c"), F.count("*").alias("size"))
     centers = centers.where("size > 1").select("node", *(F.col(f"c.{name}").alias(f"c_{name}") for name in values))
+    centers.write.parquet(folder)
+    centers = nodes.sparkSession.read.parquet(folder)
     unlinked = (F.col("component") != F.col("c_component")) & (_agreeing("", "c_") >= MIN_AGREEING)
     pairs = nodes.join(centers, "node").where(unlinked)
     return pairs.select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b")).distinct()
@@ -256,8 +262,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     )
     sets = stored(texts.mapInArrow(_to_sets, "id long, shingles binary"), "sets").dropDuplicates(["id"])
 
-    links = _confirm(_star_pairs(_with_components(nodes, None), F.col("id")), sets, percent, f"{folder}/stars")
-    pairs = _star_pairs(_with_components(nodes, links), F.xxhash64("node", "id"))
+    links = _confirm(_star_pairs(_with_components(nodes, None), F.col("id"), f"{folder}/centers"), sets, percent, f"{folder}/stars")
+    pairs = _star_pairs(_with_components(nodes, links), F.xxhash64("node", "id"), f"{folder}/more_centers")
     links = links.unionByName(_confirm(pairs, sets, percent, f"{folder}/more_stars"))
     leaves = stored(_leaves(stored(_with_components(nodes, links), "unlinked")), "small_nodes")
     links = links.unionByName(_leaf_links(leaves, sets, percent, f"{folder}/leaves"))

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from types import ModuleType
 
 import numpy as np
-import tokenizers
 from tokenizers import Tokenizer
 
-#: Ids of this many new words are kept, and those of as many older ones: about 250 MB in all.
-MAX_CACHED_WORDS = 600_000
+#: Memory for new words and their ids; as much again is kept for older ones.
+MAX_CACHED_BYTES = 125_000_000
+#: What a word takes besides its characters and ids.
+WORD_BYTES = 180
+#: Longer words, such as whole lines of languages written without spaces, are not kept.
+MAX_WORD_LENGTH = 200
 #: A single space or line feed between two other characters: no byte-level token spans this place.
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
@@ -36,6 +41,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.held = 0  # bytes taken by `known`
         self.line_feed = self._ids("\n")
 
     def _ids(self, text: str) -> bytes:
@@ -54,6 +60,7 @@ class TextEncoder:
         for number, word in enumerate(after_space + after_line):
             skipped = size if number < len(after_space) else 0
             self.known[word] = data[begins[number] + skipped : begins[number + 1]]
+        self.held += sys.getsizeof(text) + len(data) + WORD_BYTES * len(words)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers; none for null."""
@@ -69,22 +76,25 @@ class TextEncoder:
         # A word's key starts with a line feed if one comes before it; a space is left out.
         words = text.replace("\n", " \n").split(" ")
         del words[0]
-        if len(self.known) >= MAX_CACHED_WORDS:
-            self.known, self.older = {}, self.known
+        if self.held >= MAX_CACHED_BYTES:
+            self.known, self.older, self.held = {}, self.known, 0
         new = set(words).difference(self.known)
         again = [word for word in new if word in self.older]
         self.known.update((word, self.older[word]) for word in again)
+        self.held += sum(map(len, again)) + WORD_BYTES * len(again)
         new.difference_update(again)
-        if any(not (bare := word.removeprefix("\n")) or bare[0].isspace() or bare[-1].isspace() for word in new):
+        if any(
+            not (bare := word.removeprefix("\n")) or len(bare) > MAX_WORD_LENGTH or bare[0].isspace() or bare[-1].isspace() for word in new
+        ):
             return self._around_spaces(text)
         if new:
             self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
     def _around_spaces(self, text: str) -> bytes:
-        """The same for a text with runs of white space, which are encoded with the words around them."""
+        """The same for a text with runs of white space, which are encoded with the words around them, or with very long words."""
         pieces = [piece.removeprefix(" ") for piece in _CUT.split(text) if piece]
-        runs = {piece for piece in pieces if "\n" in piece[1:] or piece[-1].isspace()}
+        runs = {piece for piece in pieces if "\n" in piece[1:] or piece[-1].isspace() or len(piece) > MAX_WORD_LENGTH}
         self._learn(set(pieces).difference(self.known, runs))
         return b"".join(
             [self._ids(piece if piece[0] == "\n" else " " + piece) if piece in runs else self.known[piece] for piece in pieces]
@@ -95,9 +105,9 @@ def shared_encoder(path: str) -> TextEncoder:
     """This process's encoder for `path`, with the words that earlier tasks have encoded.
 
     Python workers outlive tasks, but this package's functions are shipped anew
-    with each one.  So the encoder is kept with the `tokenizers` module, which stays.
+    with each one.  So the encoders are kept in a module of their own, which stays.
     """
-    kept = tokenizers.__dict__.setdefault("_shared_encoders", {})
+    kept = vars(sys.modules.setdefault("shared_text_encoders", ModuleType("shared_text_encoders")))
     if path not in kept:
         kept[path] = TextEncoder(path)
     return kept[path]

@@ -24,6 +24,8 @@ FEATURE_BITS = 18
 PREFIXES = (3, 4, 5)
 #: Bound of the training sample, for each of the two labels.
 MAX_EXAMPLES_PER_LABEL = 3_000
+#: Bound of all its texts together; texts that no longer fit are left out of training.
+MAX_TRAINING_CHARACTERS = 32_000_000
 MIN_FEATURE_DOCUMENTS = 5
 STEPS, STEP_SIZE = 80, 0.1
 THRESHOLD = 0.3
@@ -35,7 +37,7 @@ def sentence_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndar
     Sentences end at a full stop, exclamation or question mark, a line feed, or with the text.
     """
     begin, end = block.begin, block.end
-    hashes = [block.hashes, *(block.slices(begin, np.minimum(end, begin + size)) for size in PREFIXES)]
+    hashes = [block.hashes, *block.slices(begin, *(np.minimum(end, begin + size) for size in PREFIXES))]
     features = np.stack([(value >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for value in hashes], axis=1)
     if not len(begin):
         return features, np.empty(0, np.int64), np.empty(0, np.int64)
@@ -94,18 +96,27 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float = 0.5) -> np.nda
     return weights
 
 
-def train(examples: DataFrame, toxic_share: float = 0.5) -> np.ndarray:
-    """Fit to `examples` (text, toxic), a bounded sample, in one task; only the weights reach the driver."""
+def train(examples: DataFrame, toxic_share: float = 0.5, max_characters: int = MAX_TRAINING_CHARACTERS) -> np.ndarray:
+    """Fit to `examples` (text, toxic), a bounded sample, in one task; only the weights reach the driver.
+
+    Texts are taken in the order of a hash, as long as they fit into `max_characters`.
+    """
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
+        texts, toxic, left = [], [], max_characters
+        for batch in batches:
+            for text, label in zip(batch["text"].fillna(""), batch["toxic"], strict=True):
+                if len(text) <= left:
+                    texts.append(text)
+                    toxic.append(label == 1)
+                    left -= len(text)
+        if not texts:
             return
-        rows = pd.concat(parts, ignore_index=True)
-        weights = fit(rows["text"].fillna("").tolist(), rows["toxic"].to_numpy() == 1, toxic_share)
+        weights = fit(texts, np.array(toxic), toxic_share)
         yield pd.DataFrame({"weights": [weights.astype("<f4").tobytes()]})
 
-    rows = examples.select("text", F.col("toxic").cast("int")).repartition(1).mapInPandas(learn, "weights binary").collect()
+    rows = examples.select("text", F.col("toxic").cast("int")).repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic")
+    rows = rows.mapInPandas(learn, "weights binary").collect()
     return np.frombuffer(rows[0][0], "<f4") if rows else fit([], np.zeros(0, bool)).astype("<f4")
 
 

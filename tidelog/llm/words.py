@@ -2,7 +2,9 @@
 
 Words are runs of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return.  A block of texts is hashed in a few array
-passes over its bytes instead of one call per word.
+passes over its bytes instead of one call per word.  The passes take one piece
+of the bytes after another, so a very long text needs little more memory than
+itself and its words.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C55)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_MASK = (1 << 64) - 1
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -31,6 +35,12 @@ def _byte_codes(lower: bool) -> np.ndarray:
     return codes
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    powers = np.full(count, base)
+    powers[0] = 1
+    return np.multiply.accumulate(powers, out=powers)
+
+
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _CODES = {lower: _byte_codes(lower) for lower in (False, True)}
@@ -46,12 +56,28 @@ class TextBlock:
     owner: np.ndarray  # index of the text that holds the word
     begin: np.ndarray  # first byte of each word
     end: np.ndarray  # one past its last byte
-    sums: np.ndarray  # running sums and factors that give any slice of `raw` a hash
-    factors: np.ndarray
-
-    def slices(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the byte ranges [begin, end)."""
-        return mix((self.sums[end] - self.sums[begin]) * self.factors[begin])
+    lower: bool  # whether A-Z count as a-z
+
+    def slices(self, begin: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+        """For each array of `ends`, hashes of the byte ranges [begin, end).  All arrays must ascend."""
+        size = min(PIECE_BYTES, len(self.raw) + 1)
+        powers, inverses, codes = _powers(_BASE, size), _powers(_BASE_INVERSE, size), _CODES[self.lower]
+        places = [begin, *ends]
+        sums, factors = [np.empty(len(begin), np.uint64) for _ in places], np.empty(len(begin), np.uint64)
+        total, power, inverse = 0, 1, 1  # the sum of all bytes before this piece, and the powers at its start
+        for first in range(0, len(self.raw) + 1, size):
+            piece = self.raw[first : first + size]
+            running = np.zeros(len(piece) + 1, np.uint64)
+            np.cumsum(codes[piece] * powers[: len(piece)], out=running[1:])
+            running = running * np.uint64(power) + np.uint64(total)
+            for place, found in zip(places, sums, strict=True):
+                inside = slice(*np.searchsorted(place, (first, first + size)))
+                found[inside] = running[place[inside] - first]
+            inside = slice(*np.searchsorted(begin, (first, first + size)))
+            factors[inside] = inverses[begin[inside] - first] * np.uint64(inverse)
+            total = int(running[-1])
+            power, inverse = power * pow(int(_BASE), size, 1 << 64) & _MASK, inverse * pow(int(_BASE_INVERSE), size, 1 << 64) & _MASK
+        return [mix((found - sums[0]) * factors) for found in sums[1:]]
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all `size`-word windows inside one text, and their first words' indices."""
@@ -74,17 +100,9 @@ def hash_words(texts: list[str], lower: bool = False) -> TextBlock:
     inside = ~SPACE[raw]
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
     begin, end = edges[0::2], edges[1::2]
-    powers = np.full(len(raw) + 1, _BASE)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[lower][raw] * powers[:-1], out=sums[1:])
-    np.copyto(powers, _BASE_INVERSE)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
     owner = np.searchsorted(starts, begin, side="right") - 1
-    block = TextBlock(raw, starts, np.empty(0, np.uint64), owner, begin, end, sums, powers)
-    block.hashes = block.slices(begin, end)
+    block = TextBlock(raw, starts, np.empty(0, np.uint64), owner, begin, end, lower)
+    (block.hashes,) = block.slices(begin, end)
     return block
 
 
