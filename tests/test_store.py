@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -57,6 +58,60 @@ def test_rows_that_are_gone_leave_the_table(spark, scratch):
     assert [tuple(row) for row in store.view().table(TOTALS).collect()] == [("b", 1)]
 
 
+def _numbers(view, log="log"):
+    return sorted(row.n for row in view.log(log).collect())
+
+
+def test_merged_logs_read_the_same(spark, scratch):
+    store = Store(spark, scratch)
+    _add(spark, store, -1, [("start", 0)]).commit()
+    assert store.merge_log("log") == []
+    _add(spark, store, 0, [("a", 1), ("b", 2)]).commit()
+    early = store.view()
+    _add(spark, store, 1, [("a", 3)]).commit()
+    pending = _add(spark, store, 2, [("c", 4)])  # a micro-batch under way
+    replaced = store.merge_log("log")
+    assert len(replaced) == 3 and all(Path(folder).is_dir() for folder in replaced)
+    pending.commit()
+    for folder in replaced:
+        shutil.move(folder, f"{scratch}/away-{Path(folder).name}")  # new views must not need it
+    assert _numbers(store.view()) == [0, 1, 2, 3, 4]
+    for folder in replaced:
+        shutil.move(f"{scratch}/away-{Path(folder).name}", folder)
+    assert _numbers(early) == [0, 1, 2]
+    _add(spark, store, 3, [("d", 5)]).commit()
+    assert [Path(folder).name[:17] for folder in store.merge_log("log")] == ["written=000000002", "written=000000003"]
+    assert store.merge_log("log") == []
+    assert _numbers(store.view()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_merging_keeps_the_folders_of_routes(spark, scratch):
+    store = Store(spark, scratch)
+    for number in range(3):
+        change = store.change(number)
+        change.append("log", spark.createDataFrame([("x", number), (None, 10 + number)], "key string, n bigint"), by="key")
+        change.commit()
+    store.merge_log("log")
+    assert _numbers(store.view()) == [0, 1, 2, 10, 11, 12]
+    assert store.view().log("log").where("key = 'x'").count() == 3
+    (merged,) = Path(scratch).glob("logs/log/written=merged-*")
+    assert len(list(merged.glob("key=*/*.parquet"))) == 2
+
+
+def test_only_one_of_two_merges_counts(spark, scratch):
+    store, other = Store(spark, scratch), Store(spark, scratch)
+    for number in range(2):
+        _add(spark, store, number, [("a", number)]).commit()
+
+    def slowly(rows, view):
+        other.merge_log("log")
+        return rows
+
+    with pytest.raises(Exception):
+        store.merge_log("log", slowly)
+    assert _numbers(store.view()) == [0, 1]
+
+
 def test_two_jobs_cannot_share_a_folder(spark, scratch):
     store = Store(spark, scratch)
     one, other = (_add(spark, Store(spark, scratch), 0, [("a", 1)]) for _ in range(2))

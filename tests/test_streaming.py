@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tidelog.functions.numbers import wrap_int32
 from tidelog.plans import accounts, merchants, numbers, sales, sensors, words
 from tidelog.sources.frames import count_frames
-from tidelog.sources.logs import CONSOLE_LINES, RECORD_LOG, table_path
+from tidelog.sources.logs import CONSOLE_LINES, RECORD_LOG, RECORD_ORDER, table_path
 from tidelog.sources.store import Change, Store
 from tidelog.streaming import jobs, linked, sales_hub, takeover, windows
 
@@ -165,6 +165,15 @@ def test_late_record_rewrites_only_its_bucket(spark, scratch):
     assert [tuple(row) for row in written] == [(0, 49, 0, 49), (1, 14, 50, 63), (2, 16, 32, 47)]
     assert [row["count"] for row in counts.read(view).orderBy("src_offset").collect()] == list(range(1, 65))
 
+    assert len(counts.merge_log(Store(spark, folder))) == 3
+    merged = Store(spark, folder).view()
+    assert merged.log("counts").count() == 64  # rows of the rewritten bucket are gone
+    spark.createDataFrame([("k", "x", 1, 20, None)], RECORD_LOG).write.mode("append").parquet(source)
+    jobs.follow_records(spark, source, folder, handle)
+    assert [row["count"] for row in counts.read(merged).orderBy("src_offset").collect()] == list(range(1, 65))
+    again = counts.read(Store(spark, folder).view()).orderBy(*RECORD_ORDER)
+    assert [row["count"] for row in again.collect()] == list(range(1, 66))
+
 
 @pytest.mark.parametrize("committed", [False, True])
 def test_crash_around_a_commit(spark, scratch, monkeypatch, committed):

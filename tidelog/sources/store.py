@@ -7,10 +7,13 @@ never read.
 
     <folder>/commits/<number>.json
     <folder>/logs/<name>/written=<number>-<attempt>/
+    <folder>/merged/<name>/<first number>.json
     <folder>/tables/<name>/<number>-<attempt>/part=<n>/
     <folder>/working/         intermediate rows of a micro-batch, removed after its commit
 
-Logs only grow.  Tables hold one row per key.  A micro-batch adds rows for the
+Logs only grow, by one folder per micro-batch.  `Store.merge_log` gathers the
+rows of many commits in one folder with few files; readers then use that one.
+Tables hold one row per key.  A micro-batch adds rows for the
 keys that it changes, and equal keys are merged on reading by sums, maxima and
 the like.  Tables are split by a hash of the key; a part that has gathered many
 small files is merged into one.
@@ -21,6 +24,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,7 +34,7 @@ from pyspark.sql import types as T
 from tidelog.operators.transforms import count_passing
 
 #: Layout of the commit files, for jobs that follow them as a stream.
-COMMITS = "number long, logs map<string,struct<folder:string,schema:string>>"
+COMMITS = "number long, logs map<string,struct<folder:string,schema:string,by:string>>"
 #: A part of a table is merged when it is spread over so many folders.
 MAX_FOLDERS = 8
 #: Replaced folders stay for so many commits, for readers that have just opened the table.
@@ -99,12 +103,28 @@ class View:
 
     def log(self, name: str) -> DataFrame:
         """All committed rows of a log."""
-        entry = F.col("logs")[name]
-        commits = self.spark.read.schema(COMMITS).json(f"{self.folder}/commits").where(F.col("number") <= self.number)
-        found = commits.where(entry.isNotNull()).orderBy("number").select(entry["folder"], entry["schema"]).collect()
+        merged = self._merges(name)
+        found = merged + self._appended(name, merged)
         if not found:
             raise ValueError(f"{self.folder} has no log {name}")
-        return read_folders(self.spark, f"{self.folder}/logs/{name}", [folder for folder, _ in found], found[-1][1])
+        return read_folders(self.spark, f"{self.folder}/logs/{name}", [entry["folder"] for entry in found], found[-1]["schema"])
+
+    def _merges(self, name: str) -> list[dict]:
+        """Merged stretches of a log that end before this view does, in order."""
+        files, folder = _Files(self.spark, self.folder), f"{self.folder}/merged/{name}"
+        merges = [json.loads(files.read(f"{folder}/{file}")) for file in files.names(folder) if file[0] not in "_."]
+        return sorted((merge for merge in merges if merge["last"] <= self.number), key=lambda merge: merge["last"])
+
+    def _appended(self, name: str, merged: list[dict]) -> list[dict]:
+        """What single commits have added to a log after its merged stretches, in order."""
+        numbers = _commit_numbers(_Files(self.spark, self.folder), self.folder)
+        recent = [number for number in numbers if number <= self.number and (not merged or number > merged[-1]["last"])]
+        if not recent:
+            return []
+        entry = F.col("logs")[name]
+        commits = self.spark.read.schema(COMMITS).json([f"{self.folder}/commits/{number:09d}.json" for number in recent])
+        found = commits.where(entry.isNotNull()).orderBy("number").select("number", entry["folder"], entry["schema"], entry["by"])
+        return [dict(zip(("number", "folder", "schema", "by"), row, strict=True)) for row in found.collect()]
 
     def table(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """One merged row per key; with `only`, just for the keys among its rows."""
@@ -120,6 +140,10 @@ class View:
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
+def _commit_numbers(files: _Files, folder: str) -> list[int]:
+    return [int(name[:-5]) for name in files.names(f"{folder}/commits") if name[0] not in "_."]
+
+
 def read_folders(spark: SparkSession, log: str, folders: list[str], schema: str) -> DataFrame:
     """Rows of some folders of the log stored in the folder `log`."""
     layout = T.StructType.fromJson(json.loads(schema))
@@ -158,7 +182,7 @@ class Change(View):
         folder = f"written={self.attempt}"
         writer = df.write.partitionBy(by) if by else df.write
         writer.parquet(f"{self.folder}/logs/{name}/{folder}")
-        self.state["logs"][name] = {"folder": folder, "schema": df.schema.json()}
+        self.state["logs"][name] = {"folder": folder, "schema": df.schema.json(), "by": by}
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into a table; only the parts that hold their keys get new files."""
@@ -200,8 +224,7 @@ class Store:
 
     def last(self) -> int | None:
         """Number of the newest commit."""
-        numbers = [int(name[:-5]) for name in self.files.names(f"{self.folder}/commits") if name[0] not in "_."]
-        return max(numbers, default=None)
+        return max(_commit_numbers(self.files, self.folder), default=None)
 
     def state(self) -> dict:
         last = self.last()
@@ -218,6 +241,30 @@ class Store:
         """Start the outputs of micro-batch `number`."""
         return Change(self, spark or self.spark, number)
 
+    def merge_log(self, name: str, keep: Callable[[DataFrame, View], DataFrame] | None = None) -> list[str]:
+        """Gather what single commits have added to a log in one folder with files of even size.
+
+        The job that writes the log, and its readers, can go on meanwhile.  Each
+        row is merged once, not again with every call.  `keep(rows, view)` can
+        leave out rows that no view from now on needs.  Returns the folders that
+        new views no longer read.  They stay: delete them when no older view is
+        in use and all linked jobs have read them.  If two merges of one log run
+        at once, the later one raises an error and changes nothing.
+        """
+        view = self.view()
+        found = view._appended(name, view._merges(name))
+        if len(found) < 2:
+            return []
+        log, schema, by = f"{self.folder}/logs/{name}", found[-1]["schema"], found[-1]["by"]
+        rows = read_folders(self.spark, log, [entry["folder"] for entry in found], schema)
+        rows = keep(rows, view) if keep else rows
+        folder = f"written=merged-{view.number:09d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.hint("rebalance", *([by] if by else [])).write
+        (writer.partitionBy(by) if by else writer).parquet(f"{log}/{folder}")
+        merge = {"last": view.number, "folder": folder, "schema": schema}
+        self.files.write(f"{self.folder}/merged/{name}", f"{found[0]['number']:09d}.json", json.dumps(merge))
+        return [f"{log}/{entry['folder']}" for entry in found]
+
     def retire(self, number: int, folders: list[str]) -> None:
         """Note folders that commit `number` replaces."""
         self.retired += [(number, folder) for folder in folders]

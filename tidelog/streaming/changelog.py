@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.running import DEFAULT_BUCKET_WIDTH
 from tidelog.sources.logs import RECORD_ORDER
-from tidelog.sources.store import Change, Table, View
+from tidelog.sources.store import Change, Store, Table, View
 
 
 @dataclass(frozen=True)
@@ -93,6 +93,15 @@ class Changelog:
         since = F.when(F.col("again"), F.lit(change.number).cast("bigint")).alias("since")
         change.merge(self.totals, groups.select(*keys, *self.sums, "records", "last", since))
 
+    def merge_log(self, store: Store) -> list[str]:
+        """Gather the log's many folders in one, without the rows of buckets that were written again since."""
+
+        def valid(rows: DataFrame, view: View) -> DataFrame:
+            totals = view.table(self.totals).select("bucket", self.key, "since")
+            return self._valid(rows, totals).select(*rows.columns)
+
+        return store.merge_log(self.name, valid)
+
     def _reduced(self, total: Column) -> Column:
         return F.pmod(total, F.lit(self.modulus)) if self.modulus else total
 
