@@ -13,7 +13,7 @@ from tidelog.functions.payloads import SALES
 from tidelog.operators import aggregates, folds, running, tables, transforms
 from tidelog.plans.common import decoded
 from tidelog.plans.words import word_count_updates, word_tokens
-from tidelog.sources.logs import RECORD_LOG
+from tidelog.sources.logs import RECORD_LOG, unique_records
 
 POS = ["src_partition", "src_offset"]
 
@@ -210,3 +210,13 @@ def test_bad_payloads_end_the_job_on_request(spark):
     with pytest.raises(Exception, match="bad payload at 0/1"):
         decoded(log, SALES, on_error="fail").where("error is null").collect()
     assert decoded(log.limit(1), SALES, on_error="fail").where("error is null").count() == 1
+
+
+def test_unique_records_deals_large_logs_into_parts(spark):
+    offsets = spark.range(8_000).selectExpr("id % 4000 AS src_offset")
+    log = offsets.selectExpr("string(src_offset % 7) AS key", "src_offset % 2 AS src_partition", "src_offset")
+    records = unique_records(log, part_rows=200)
+    sizes = records.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert records.select("src_offset").distinct().count() == sum(sizes) == 4_000
+    assert len(sizes) == 40
+    assert max(sizes) < 200

@@ -14,7 +14,7 @@ from tidelog.operators.aggregates import count_per_key, latest_and_sum, running_
 from tidelog.operators.tables import compact_log, table_snapshot as snapshot_of, table_updates
 from tidelog.operators.transforms import branch
 from tidelog.plans.common import accepted, decoded, emit, load, new_run, quarantine
-from tidelog.sources.logs import unique_records
+from tidelog.sources.logs import PART_ROWS, unique_records
 from tidelog.sources.sinks import read_routes, write_log, write_routes
 
 SALE_LOG = "sale_log"
@@ -114,7 +114,7 @@ def branch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every non-bad sale by its exact key to one output log per country."""
     run = new_run(spark, "branch_by_key")
     good = accepted(sales(spark, data_dir), run)
-    records = unique_records(good.select("key", "value", *POSITION))
+    records = unique_records(good.select("key", "value", *POSITION), part_rows=PART_ROWS)
     write_routes(route_sales(records), f"{run}/routes")
     return read_routes(spark, f"{run}/routes").select("route", "key", "value", *POSITION)
 
